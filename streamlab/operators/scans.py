@@ -75,10 +75,10 @@ def running_total(
 ) -> DataFrame:
     """Add ``out_col``: per key, the sum of ``value`` over rows up to and including this one.
 
-    With ``value=None`` it counts rows.  ``df`` must carry ``chunk_col`` that
-    does not decrease along ``order_cols``.
+    With ``value=None`` it counts rows; null values add nothing.  ``df`` must
+    carry ``chunk_col`` that does not decrease along ``order_cols``.
     """
-    v = F.lit(1).cast("bigint") if value is None else value
+    v = F.lit(1).cast("bigint") if value is None else F.coalesce(value, F.lit(0).cast(df.select(value).schema[0].dataType))
     base = df.withColumn("_v", v)
     per_chunk = base.groupBy(*keys, chunk_col).agg(F.sum("_v").alias("_chunk_sum"))
     carry = per_chunk.select(

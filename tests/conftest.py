@@ -11,6 +11,13 @@ import pytest
 from streamlab.session import build_session
 
 
+_HERE = os.path.dirname(os.path.abspath(__file__))
+# Python workers import the package and the test helpers from the same folders as this process.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [os.path.dirname(_HERE), _HERE, os.environ.get("PYTHONPATH", "")] if p
+)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
