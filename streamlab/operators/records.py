@@ -81,21 +81,24 @@ def parse_lines(df: DataFrame, fmt: LineFormat, line_col: str = "line", keep: tu
     ``error`` is null for a valid line, ``'fields'`` for a short line, or the
     name of the first field that does not hold its type.  Typed fields are
     null on invalid rows.  Columns in ``keep`` are carried through.
+
+    The line is split once, and the typed fields come out of a one-row
+    ``inline`` generator.  Catalyst can neither copy a generator's output
+    expressions into later projections nor push a filter on them below it,
+    so every regular expression runs once per field and row, however often
+    later steps (filters, window bounds) refer to the field.
     """
-    parts = fx.split_fields(F.col(line_col), fmt.sep)
-    typed = _typed_fields(parts, fmt)
-    error = F.when(F.size(parts) < fmt.min_fields, F.lit("fields"))
-    for f, value in typed:
+    split = df.select(*[F.col(k) for k in keep], F.col(line_col).alias("_line"), fx.split_fields(F.col(line_col), fmt.sep).alias("_parts"))
+    typed = _typed_fields(F.col("_parts"), fmt)
+    record = F.struct(*[value.alias(f.name) for f, value in typed], F.size("_parts").alias("_n"))
+    staged = split.select(*[F.col(k) for k in keep], "_line", F.inline(F.array(record)))
+    error = F.when(F.col("_n") < fmt.min_fields, F.lit("fields"))
+    for f in fmt.fields:
         if f.kind != "text":
-            error = error.when(value.isNull(), F.lit(f.name))
-    staged = df.select(
-        *[F.col(k) for k in keep],
-        F.col(line_col).alias("_line"),
-        *[value.alias(f.name) for f, value in typed],
-        error.alias("error"),
-    )
+            error = error.when(F.col(f.name).isNull(), F.lit(f.name))
+    checked = staged.withColumn("error", error)
     valid = F.col("error").isNull()
-    return staged.select(
+    return checked.select(
         *[F.col(k) for k in keep],
         *[F.when(valid, F.col(f.name)).alias(f.name) for f in fmt.fields],
         F.col("error"),
