@@ -31,19 +31,26 @@ def default_chunks(df: DataFrame) -> int:
     return max(4 * parts, 8)
 
 
-def with_chunks(df: DataFrame, order_col: str, chunks: int | None = None) -> DataFrame:
+def order_bounds(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
+    """Smallest and largest value of ``order_col``: one aggregate that reads only that column."""
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    return (None, None) if lo is None else (int(lo), int(hi))
+
+
+def with_chunks(df: DataFrame, order_col: str, chunks: int | None = None, bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Add ``_chunk``: the range of ``order_col`` (integral) each row falls in.
 
-    The bounds come from one aggregate over the order column only, which
-    reads a single column of the source.  Ranges have equal width, so
+    ``bounds`` (from :func:`order_bounds`) may come from a superset of the
+    rows, such as the raw table before parsing, which is cheaper to scan;
+    without them they are computed from ``df``.  Ranges have equal width, so
     ``chunks`` bounds the number of distinct chunk values.
     """
     n = chunks or default_chunks(df)
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
     if lo is None:
         return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
-    width = max((int(hi) - int(lo)) // n + 1, 1)
-    return df.withColumn(CHUNK, ((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("bigint"))
+    width = max((hi - lo) // n + 1, 1)
+    return df.withColumn(CHUNK, F.call_function("div", F.col(order_col) - F.lit(lo), F.lit(width)).cast("bigint"))
 
 
 def prefix_max_before(df: DataFrame, order_cols: list[str], value_col: str, out_col: str, chunk_col: str = CHUNK) -> DataFrame:
@@ -53,15 +60,17 @@ def prefix_max_before(df: DataFrame, order_cols: list[str], value_col: str, out_
     does not decrease along ``order_cols`` (see :func:`with_chunks`).
     """
     order = [F.col(c) for c in order_cols]
-    per_chunk = df.groupBy(chunk_col).agg(F.max(value_col).alias("_chunk_max"))
+    inner = Window.partitionBy(chunk_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = df.withColumn("_inner", F.max(value_col).over(inner)).withColumn(
+        "_chunk_max", F.max(value_col).over(Window.partitionBy(chunk_col))
+    )
+    per_chunk = scanned.groupBy(chunk_col).agg(F.max("_chunk_max").alias("_chunk_max"))
     # At most `chunks` rows: a window without partition over it is one small task.
     carry = per_chunk.select(
         chunk_col,
         F.max("_chunk_max").over(Window.orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    inner = Window.partitionBy(chunk_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = df.withColumn("_inner", F.max(value_col).over(inner))
-    joined = scanned.join(F.broadcast(carry), chunk_col, "left")
+    joined = scanned.drop("_chunk_max").join(F.broadcast(carry), chunk_col, "left")
     return joined.withColumn(out_col, F.greatest(F.col("_carry"), F.col("_inner"))).drop("_carry", "_inner")
 
 
@@ -77,21 +86,25 @@ def running_total(
 
     With ``value=None`` it counts rows; null values add nothing.  ``df`` must
     carry ``chunk_col`` that does not decrease along ``order_cols``.
+
+    The per-chunk totals are taken from the same windowed rows that carry the
+    in-chunk sums, so both sides of the final join read one shuffle of the
+    input rather than two scans.
     """
     v = F.lit(1).cast("bigint") if value is None else F.coalesce(value, F.lit(0).cast(df.select(value).schema[0].dataType))
     base = df.withColumn("_v", v)
-    per_chunk = base.groupBy(*keys, chunk_col).agg(F.sum("_v").alias("_chunk_sum"))
+    part = [*keys, chunk_col]
+    inner = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order_cols]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    scanned = base.withColumn("_inner", F.sum("_v").over(inner)).withColumn("_chunk_sum", F.sum("_v").over(Window.partitionBy(*part)))
+    per_chunk = scanned.groupBy(*part).agg(F.max("_chunk_sum").alias("_chunk_sum"))
     carry = per_chunk.select(
-        *keys,
-        chunk_col,
+        *part,
         F.sum("_chunk_sum")
         .over(Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    inner = Window.partitionBy(*keys, chunk_col).orderBy(*[F.col(c) for c in order_cols]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    scanned = base.withColumn("_inner", F.sum("_v").over(inner))
-    joined = scanned.join(carry, [*keys, chunk_col], "left")
+    joined = scanned.drop("_chunk_sum").join(carry, part, "left")
     total = F.coalesce(F.col("_carry"), F.lit(0).cast(joined.schema["_inner"].dataType)) + F.col("_inner")
     return joined.withColumn(out_col, total).drop("_carry", "_inner", "_v")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamlab.functions.time import millis_to_ts
 from streamlab.operators import records
+from streamlab.operators.scans import order_bounds
 from streamlab.operators.windows import aggregate_windows, is_late, stamp_watermark, window_end_ms, with_window
 from streamlab.plans.formats import KEYED
 from streamlab.sources.tables import read_table
@@ -24,6 +25,12 @@ def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_records(read_table(spark, data_dir, "keyed_lines"), KEYED)
 
 
+def _stamped(spark: SparkSession, data_dir: str, delay_ms: int, out_col: str = "watermark_ms") -> DataFrame:
+    lines = read_table(spark, data_dir, "keyed_lines")
+    rows = records.valid_records(lines, KEYED)
+    return stamp_watermark(rows, "time_ms", delay_ms, out_col=out_col, bounds=order_bounds(lines, "seq"))
+
+
 def keyed_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading line typed, or null fields with the first failed check in ``error``."""
     parsed = records.parse_lines(read_table(spark, data_dir, "keyed_lines"), KEYED)
@@ -32,7 +39,7 @@ def keyed_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_count_60s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept readings per key and 60 s window; a reading whose window closed before it arrived is dropped."""
-    stamped = stamp_watermark(keyed_rows(spark, data_dir), "time_ms", 2000)
+    stamped = _stamped(spark, data_dir, 2000)
     windowed = with_window(stamped, millis_to_ts("time_ms"), "60 seconds")
     kept = windowed.where(~is_late())
     return aggregate_windows(kept, ["key"], [F.count(F.lit(1)).alias("row_count")])
@@ -44,7 +51,7 @@ def ascending_sum_3min(spark: SparkSession, data_dir: str) -> DataFrame:
     A reading is dropped when its window ends at or before the largest event
     time seen before it.
     """
-    stamped = stamp_watermark(keyed_rows(spark, data_dir), "time_ms", 0, out_col="max_before")
+    stamped = _stamped(spark, data_dir, 0, "max_before")
     windowed = with_window(stamped, millis_to_ts("time_ms"), "3 minutes")
     behind = F.coalesce(window_end_ms() <= F.col("max_before"), F.lit(False))
     return aggregate_windows(windowed.where(~behind), ["key"], [F.sum("time_ms").alias("time_sum")])
@@ -52,7 +59,7 @@ def ascending_sum_3min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_3s_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid reading with its event time, the 3 s watermark it met and whether it is behind it."""
-    stamped = stamp_watermark(keyed_rows(spark, data_dir), "time_ms", 3000)
+    stamped = _stamped(spark, data_dir, 3000)
     return stamped.select(
         "seq",
         "key",

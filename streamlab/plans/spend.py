@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from streamlab.functions.time import millis_to_ts
 from streamlab.operators import records
 from streamlab.operators.aggregates import top_k_per_group
-from streamlab.operators.scans import running_total, with_chunks
+from streamlab.operators.scans import order_bounds, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, split_late, with_window
 from streamlab.plans.formats import SPEND, SPEND_AMOUNT
 from streamlab.sources.tables import read_table
@@ -35,6 +35,12 @@ def spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_records(read_table(spark, data_dir, "spend_lines"), SPEND)
 
 
+def _late_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "spend_lines")
+    rows = records.valid_records(lines, SPEND)
+    return split_late(rows, WINDOW, WATERMARK_DELAY_MS, bounds=order_bounds(lines, "seq"))
+
+
 def spend_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase line typed, or null fields with the first failed check in ``error``."""
     parsed = records.parse_lines(read_table(spark, data_dir, "spend_lines"), SPEND)
@@ -55,14 +61,12 @@ def user_spend_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     ``last_time_ms`` is the event time of the last-arrived kept row, which need
     not be the largest event time of the window.
     """
-    rows = split_late(spend_rows(spark, data_dir), WINDOW, WATERMARK_DELAY_MS)
-    return _window_spend(rows.where(~F.col("late")))
+    return _window_spend(_late_split(spark, data_dir).where(~F.col("late")))
 
 
 def late_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases :func:`user_spend_10s` drops, with the watermark each one missed."""
-    rows = split_late(spend_rows(spark, data_dir), WINDOW, WATERMARK_DELAY_MS)
-    return rows.where(F.col("late")).select("seq", "user_id", "spend", "time_ms", "watermark_ms")
+    return _late_split(spark, data_dir).where(F.col("late")).select("seq", "user_id", "spend", "time_ms", "watermark_ms")
 
 
 def user_spend_10s_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +124,8 @@ def user_mean_spend_30s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid purchase with its user's total spend so far in arrival order."""
-    rows = with_chunks(spend_rows(spark, data_dir), "seq")
+    lines = read_table(spark, data_dir, "spend_lines")
+    rows = with_chunks(records.valid_records(lines, SPEND), "seq", bounds=order_bounds(lines, "seq"))
     totals = running_total(rows, ["user_id"], ["seq"], F.col("spend"), "running_spend")
     return totals.select("seq", "user_id", "spend", "running_spend")
 
