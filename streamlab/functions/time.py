@@ -20,6 +20,11 @@ def ts_to_millis(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
+def utc_day(ms: Column | str) -> Column:
+    """The UTC calendar day of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+
+
 def window_bounds(ts: Column | str, size: str, slide: str | None = None, prefix: str = "window") -> list[Column]:
     """``window_start`` and ``window_end`` columns of the epoch-aligned window holding ``ts``.
 

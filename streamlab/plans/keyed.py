@@ -116,3 +116,23 @@ SELECT seq, key, make_timestamp(time_ms * 1000) AS event_ts, max_before - 3000 A
        coalesce(time_ms <= max_before - 3000, false) AS is_late
 FROM valid
 """
+
+
+def stream_keyed_count_60s(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: readings per key and 60 s window on Spark's 2 s watermark, appended once closed."""
+    from streamlab.streaming import windows as stream_windows
+    from streamlab.streaming.runner import append_parquet, start
+
+    rows = stream_windows.event_time(records.valid_records(lines, KEYED), delay="2 seconds")
+    agg = stream_windows.windowed(rows, ["key"], "event_ts", "60 seconds", [F.count(F.lit(1)).alias("row_count")])
+    return start(append_parquet(agg, out_dir), checkpoint, trigger)
+
+
+def stream_ascending_sum_3min(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: event-time sums per key and 3-minute window, assuming in-order events (no delay)."""
+    from streamlab.streaming import windows as stream_windows
+    from streamlab.streaming.runner import append_parquet, start
+
+    rows = stream_windows.event_time(records.valid_records(lines, KEYED), delay="0 seconds")
+    agg = stream_windows.windowed(rows, ["key"], "event_ts", "3 minutes", [F.sum("time_ms").alias("time_sum")])
+    return start(append_parquet(agg, out_dir), checkpoint, trigger)

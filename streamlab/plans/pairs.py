@@ -66,3 +66,13 @@ SELECT key, make_timestamp(start_us) AS window_start, make_timestamp(start_us +
 FROM windowed
 GROUP BY key, start_us
 """
+
+
+def stream_sliding_int_mean(lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: sliding integer means kept current in a change table."""
+    from streamlab.streaming import windows as stream_windows
+    from streamlab.streaming.jobs import stream_window_updates
+
+    rows = records.valid_records(lines, PAIR, keep=("seq", "arrival_ts"))
+    agg = stream_windows.windowed(rows, ["key"], "arrival_ts", "100 milliseconds", [integer_mean("value").alias("int_mean")], slide="50 milliseconds")
+    return stream_window_updates(agg, table_dir, checkpoint, trigger)

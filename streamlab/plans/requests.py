@@ -114,3 +114,11 @@ FROM (SELECT *, time_ms - ((time_ms % 300000) + 300000) % 300000 AS start_ms FRO
 GROUP BY interface_id, start_ms
 HAVING count(*) > 5
 """
+
+
+def stream_slow_request_alerts(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: alert rows land in ``route=alert`` and main rows in ``route=main`` under ``out_dir``."""
+    from streamlab.streaming.jobs import stream_routed
+
+    rows = with_alerts(records.valid_records(lines, REQUEST))
+    return stream_routed(rows.select("seq", "interface_id", "latency_ms", "time_ms", "route", "alert"), out_dir, checkpoint, trigger=trigger)

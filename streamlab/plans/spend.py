@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlab.functions.time import millis_to_ts
+from streamlab.functions.time import millis_to_ts, utc_day
 from streamlab.operators import records
 from streamlab.operators.aggregates import top_k_per_group
 from streamlab.operators.scans import order_bounds, running_total, with_chunks
@@ -86,7 +86,7 @@ def write_backfill(result: DataFrame, path: str) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            result.withColumn("day", F.to_date("window_start"))
+            result.withColumn("day", utc_day(F.unix_millis("window_start")))
             .repartition("day")
             .write.mode("overwrite")
             .partitionBy("day")
@@ -98,7 +98,7 @@ def write_backfill(result: DataFrame, path: str) -> None:
 
 def user_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and UTC day of the event time: spend, purchases and the last-arrived event time."""
-    rows = spend_rows(spark, data_dir).withColumn("day", F.to_date(millis_to_ts("time_ms")))
+    rows = spend_rows(spark, data_dir).withColumn("day", utc_day("time_ms"))
     return rows.groupBy("user_id", "day").agg(
         F.sum("spend").alias("spend"),
         F.count(F.lit(1)).alias("purchases"),
@@ -226,3 +226,32 @@ SELECT seq, user_id, spend,
        sum(spend) OVER (PARTITION BY user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_spend
 FROM valid
 """
+
+
+def stream_user_spend_10s(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: spend per user and 10 s window on Spark's watermark, appended once per closed window."""
+    from streamlab.streaming import windows as stream_windows
+    from streamlab.streaming.runner import append_parquet, start
+
+    return start(append_parquet(stream_windows.spend_windows(lines, SPEND), out_dir), checkpoint, trigger)
+
+
+def stream_running_user_spend(lines: DataFrame) -> DataFrame:
+    """Live form of :func:`running_user_spend`: one row per valid purchase, totals kept in state."""
+    from streamlab.streaming.jobs import running_counts
+
+    rows = records.valid_records(lines, SPEND)
+    return running_counts(
+        rows.select("seq", "user_id", "spend"), "user_id", ["seq"], "spend", "running_spend",
+        "seq long, user_id int, spend double, running_spend double",
+    )
+
+
+def stream_user_mean_spend_30s(lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form of :func:`user_mean_spend_30s`: window means kept current in a change table."""
+    from streamlab.streaming import windows as stream_windows
+    from streamlab.streaming.jobs import stream_window_updates
+
+    rows = records.valid_records(lines, SPEND_AMOUNT, keep=("seq", "arrival_ts"))
+    agg = stream_windows.windowed(rows, ["user_id"], "arrival_ts", "30 seconds", [F.avg("spend").alias("mean_spend")])
+    return stream_window_updates(agg, table_dir, checkpoint, trigger)

@@ -84,3 +84,11 @@ FROM (
 )
 WHERE rank <= 5
 """
+
+
+def stream_route_by_terminal(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: every route in its own folder ``route=<route>`` under ``out_dir``."""
+    from streamlab.streaming.jobs import stream_routed
+
+    rows = route_by_value(records.valid_records(lines, TRACK), "terminal", ROUTES)
+    return stream_routed(rows.select("seq", "terminal", "url", "time_ms", "route"), out_dir, checkpoint, trigger=trigger)

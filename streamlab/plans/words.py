@@ -129,3 +129,43 @@ FROM (SELECT token, epoch_us(broker_ts) - epoch_us(broker_ts) % 5000000 AS start
 GROUP BY token, start_us
 HAVING count(*) > 5
 """
+
+
+def stream_hot_words_5s(msgs: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: word counts per 5 s of broker time kept current in a change table (checkpoint every 5 s).
+
+    Read the hot words with :func:`streamlab.streaming.jobs.current_windows`
+    and keep counts above 5; counts only grow, so a window once hot stays hot.
+    """
+    from streamlab.streaming import windows as stream_windows
+    from streamlab.streaming.jobs import stream_window_updates
+
+    toks = tokens_of(msgs.select("broker_ts", "value")).withColumnRenamed("token", "word")
+    agg = stream_windows.windowed(toks, ["word"], "broker_ts", "5 seconds", [F.count(F.lit(1)).alias("count")])
+    return stream_window_updates(agg, table_dir, checkpoint, trigger or {"processingTime": "5 seconds"})
+
+
+def stream_hot_words_wall_clock(msgs: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Words per 5 s of the machine clock at processing time, as the live topic job runs.
+
+    Every micro-batch stamps its messages with its own clock, so the result
+    depends on when batches run; windows are kept current in a change table.
+    """
+    from streamlab.streaming import windows as stream_windows
+    from streamlab.streaming.jobs import stream_window_updates
+
+    stamped = stream_windows.arrival_now(msgs.select("value"), "clock_ts")
+    toks = tokens_of(stamped).withColumnRenamed("token", "word")
+    agg = stream_windows.windowed(toks, ["word"], "clock_ts", "5 seconds", [F.count(F.lit(1)).alias("count")])
+    return stream_window_updates(agg, table_dir, checkpoint, trigger or {"processingTime": "5 seconds"})
+
+
+def stream_running_word_count(msgs: DataFrame) -> DataFrame:
+    """Live form of :func:`running_word_count`: per-word totals kept in state, one row per occurrence."""
+    from streamlab.streaming.jobs import running_counts
+
+    toks = tokens_of(msgs.select(*MESSAGE_ORDER, "value"), keep_empty=False).withColumnRenamed("token", "word")
+    return running_counts(
+        toks, "word", [*MESSAGE_ORDER, "token_pos"], None, "running_count",
+        "broker_ts timestamp, partition_id int, msg_offset long, token_pos int, word string, running_count long",
+    )
