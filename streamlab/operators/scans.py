@@ -61,16 +61,15 @@ def prefix_max_before(df: DataFrame, order_cols: list[str], value_col: str, out_
     """
     order = [F.col(c) for c in order_cols]
     inner = Window.partitionBy(chunk_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = df.withColumn("_inner", F.max(value_col).over(inner)).withColumn(
-        "_chunk_max", F.max(value_col).over(Window.partitionBy(chunk_col))
-    )
-    per_chunk = scanned.groupBy(chunk_col).agg(F.max("_chunk_max").alias("_chunk_max"))
+    scanned = df.withColumn("_inner", F.max(value_col).over(inner))
+    # A partial aggregate: each task ships one row per chunk it saw.
+    per_chunk = df.groupBy(chunk_col).agg(F.max(value_col).alias("_chunk_max"))
     # At most `chunks` rows: a window without partition over it is one small task.
     carry = per_chunk.select(
         chunk_col,
         F.max("_chunk_max").over(Window.orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    joined = scanned.drop("_chunk_max").join(F.broadcast(carry), chunk_col, "left")
+    joined = scanned.join(F.broadcast(carry), chunk_col, "left")
     return joined.withColumn(out_col, F.greatest(F.col("_carry"), F.col("_inner"))).drop("_carry", "_inner")
 
 
@@ -87,9 +86,8 @@ def running_total(
     With ``value=None`` it counts rows; null values add nothing.  ``df`` must
     carry ``chunk_col`` that does not decrease along ``order_cols``.
 
-    The per-chunk totals are taken from the same windowed rows that carry the
-    in-chunk sums, so both sides of the final join read one shuffle of the
-    input rather than two scans.
+    The per-chunk totals come from a partial aggregate of the input, so that
+    side ships one row per (key, chunk) and task, not the rows themselves.
     """
     v = F.lit(1).cast("bigint") if value is None else F.coalesce(value, F.lit(0).cast(df.select(value).schema[0].dataType))
     base = df.withColumn("_v", v)
@@ -97,14 +95,14 @@ def running_total(
     inner = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order_cols]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    scanned = base.withColumn("_inner", F.sum("_v").over(inner)).withColumn("_chunk_sum", F.sum("_v").over(Window.partitionBy(*part)))
-    per_chunk = scanned.groupBy(*part).agg(F.max("_chunk_sum").alias("_chunk_sum"))
+    scanned = base.withColumn("_inner", F.sum("_v").over(inner))
+    per_chunk = base.groupBy(*part).agg(F.sum("_v").alias("_chunk_sum"))
     carry = per_chunk.select(
         *part,
         F.sum("_chunk_sum")
         .over(Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    joined = scanned.drop("_chunk_sum").join(carry, part, "left")
+    joined = scanned.join(carry, part, "left")
     total = F.coalesce(F.col("_carry"), F.lit(0).cast(joined.schema["_inner"].dataType)) + F.col("_inner")
     return joined.withColumn(out_col, total).drop("_carry", "_inner", "_v")

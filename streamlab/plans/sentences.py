@@ -48,7 +48,7 @@ def save_idf(spark: SparkSession, data_dir: str, path: str) -> None:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, label, bucket, weight`` for every bucket a document's terms reach."""
-    docs = sentence_docs(spark, data_dir).select("doc_id", "label", "tokens").persist()
+    docs = sentence_docs(spark, data_dir).select("doc_id", "label", "tokens")
     model = text.fit_idf(docs)
     vectors = text.tfidf_vectors(docs, model)
     return text.vector_rows(vectors, ["doc_id", "label"], "tfidf", "weight")
@@ -85,7 +85,7 @@ def tfidf_label_classifier(spark: SparkSession, data_dir: str, model_path: str |
 
     With ``model_path`` the fitted model is saved there for later scoring.
     """
-    docs = sentence_docs(spark, data_dir).select("doc_id", "label", "tokens").persist()
+    docs = sentence_docs(spark, data_dir).select("doc_id", "label", "tokens")
     model = fit_label_model(docs)
     if model_path:
         model.write().overwrite().save(model_path)
