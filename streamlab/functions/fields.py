@@ -39,16 +39,20 @@ def field(parts: Column, index: int) -> Column:
 
 def trim_pad(c: Column) -> Column:
     """Remove spaces and tabs from both ends."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
+    return F.btrim(c, F.lit(" \t"))
+
+
+# Characters U+0000 to U+0020: what a plain ``String.trim`` removes.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def trim_control(c: Column) -> Column:
-    """Remove characters U+0000 to U+0020 from both ends (what ``String.trim`` does).
+    """Remove characters U+0000 to U+0020 from both ends.
 
     ``F.trim`` only strips the space character, so tabs and other control
     characters would survive it.
     """
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def _full_match(c: Column, pattern: str, padded: bool) -> Column:
