@@ -47,10 +47,20 @@ class JdbcUpsert:
     staging_suffix: str = "_staging"
 
     def merge_sql(self) -> str:
+        """The statement that applies the staging table: standard ``MERGE``, or the
+        ``mysql`` / ``postgresql`` upsert forms when the URL names those databases."""
         staging = self.table + self.staging_suffix
-        on = " AND ".join(f"t.{k} = s.{k}" for k in self.keys)
-        sets = ", ".join(f"{c} = s.{c}" for c in self.columns if c not in self.keys)
         cols = ", ".join(self.columns)
+        values = [c for c in self.columns if c not in self.keys]
+        if self.dialect == "mysql":
+            sets = ", ".join(f"{c} = VALUES({c})" for c in values)
+            return f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
+        if self.dialect == "postgresql":
+            sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in values)
+            keys = ", ".join(self.keys)
+            return f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging} ON CONFLICT ({keys}) DO UPDATE SET {sets}"
+        on = " AND ".join(f"t.{k} = s.{k}" for k in self.keys)
+        sets = ", ".join(f"{c} = s.{c}" for c in values)
         vals = ", ".join(f"s.{c}" for c in self.columns)
         return (
             f"MERGE INTO {self.table} t USING {staging} s ON {on} "
@@ -58,6 +68,13 @@ class JdbcUpsert:
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
         )
 
+    @property
+    def dialect(self) -> str:
+        for name in ("mysql", "mariadb", "postgresql"):
+            if self.url.startswith(f"jdbc:{name}:"):
+                return "mysql" if name == "mariadb" else name
+        return "merge"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         values = [c for c in self.columns if c not in self.keys]
         reduced = latest_per_key(batch, self.keys, self.seq_col, values)

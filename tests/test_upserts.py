@@ -65,3 +65,11 @@ def test_sql_merge_statement():
     sql = sink.merge_sql()
     assert sql.startswith("MERGE INTO person_message t USING person_message_staging s ON t.name = s.name")
     assert "UPDATE SET age = s.age, gender = s.gender, height = s.height" in sql
+
+
+def test_upsert_statement_per_database():
+    cols = ["name", "age", "gender", "height"]
+    mysql = JdbcUpsert("jdbc:mysql://db/app", "person_message", ["name"], cols).merge_sql()
+    assert mysql.endswith("ON DUPLICATE KEY UPDATE age = VALUES(age), gender = VALUES(gender), height = VALUES(height)")
+    pg = JdbcUpsert("jdbc:postgresql://db/app", "person_message", ["name"], cols).merge_sql()
+    assert "ON CONFLICT (name) DO UPDATE SET age = EXCLUDED.age" in pg
