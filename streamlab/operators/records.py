@@ -126,15 +126,24 @@ def outcome_counts(df: DataFrame, fmt: LineFormat, line_col: str = "line") -> Da
     )
 
 
-def write_parsed(parsed: DataFrame, typed_path: str, quarantine_path: str, names: list[str], keep: tuple[str, ...] = ("seq",), line_col: str = "line") -> None:
+def write_parsed(
+    parsed: DataFrame,
+    typed_path: str,
+    quarantine_path: str,
+    names: list[str],
+    keep: tuple[str, ...] = ("seq",),
+    line_col: str = "line",
+    mode: str = "errorifexists",
+) -> None:
     """Write valid rows to a typed table and invalid rows, with line and error, to a quarantine table.
 
     The parsed frame is persisted once so the input is read a single time for
-    both outputs.
+    both outputs.  By default both tables must not exist yet; ``mode="append"``
+    adds to them.
     """
     parsed = parsed.persist()
     try:
-        parsed.where(F.col("error").isNull()).select(*keep, *names).write.mode("overwrite").parquet(typed_path)
-        parsed.where(F.col("error").isNotNull()).select(*keep, line_col, "error").write.mode("overwrite").parquet(quarantine_path)
+        parsed.where(F.col("error").isNull()).select(*keep, *names).write.mode(mode).parquet(typed_path)
+        parsed.where(F.col("error").isNotNull()).select(*keep, line_col, "error").write.mode(mode).parquet(quarantine_path)
     finally:
         parsed.unpersist()

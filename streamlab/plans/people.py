@@ -50,7 +50,7 @@ def write_names_with_count(lines: DataFrame, path: str) -> int:
     it is exactly the number of rows the job wrote and costs no second pass
     over the input.
     """
-    extract_names(lines).write.mode("overwrite").parquet(path)
+    extract_names(lines).write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.parquet(path).count()
 
 

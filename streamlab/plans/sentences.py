@@ -43,7 +43,7 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_idf(spark: SparkSession, data_dir: str, path: str) -> None:
     """Fit the weights and save them; ``IDFModel.load(path)`` weights new documents later."""
-    text.fit_idf(sentence_docs(spark, data_dir).select("doc_id", "tokens")).write().overwrite().save(path)
+    text.fit_idf(sentence_docs(spark, data_dir).select("doc_id", "tokens")).write().save(path)
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +83,13 @@ def fit_label_model(docs: DataFrame) -> PipelineModel:
 def tfidf_label_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """``doc_id, prediction, probability`` for every sentence, from a model fitted on the labelled ones.
 
-    With ``model_path`` the fitted model is saved there for later scoring.
+    With ``model_path`` the fitted model is saved there (a new folder) for
+    later scoring.
     """
     docs = sentence_docs(spark, data_dir).select("doc_id", "label", "tokens")
     model = fit_label_model(docs)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(docs)
     return scored.select(
         "doc_id",

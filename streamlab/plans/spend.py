@@ -75,25 +75,32 @@ def user_spend_10s_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _window_spend(rows)
 
 
-def write_backfill(result: DataFrame, path: str) -> None:
-    """Replace the windows in ``path`` that ``result`` recomputes, leaving other days untouched.
-
-    The table is partitioned by UTC day of ``window_start``; dynamic partition
-    overwrite rewrites only the days present in ``result``.
+def write_backfill(result: DataFrame, table_dir: str, run_id: str) -> None:
+    """Add a recomputation of windows to the result table as run ``run_id``.
+
+    Each run lands in its own folder ``run=<run_id>`` (partitioned by UTC day
+    of ``window_start``), so nothing already in the table is deleted;
+    :func:`current_spend_windows` reads, per window, the row of the latest run,
+    which replaces the rows earlier runs wrote for the same window.  Run ids
+    must sort in the order the runs were made (a timestamp, for instance).
     """
-    spark = result.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            result.withColumn("day", utc_day(F.unix_millis("window_start")))
-            .repartition("day")
-            .write.mode("overwrite")
-            .partitionBy("day")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        result.withColumn("day", utc_day(F.unix_millis("window_start")))
+        .repartition("day")
+        .write.mode("errorifexists")
+        .partitionBy("day")
+        .parquet(f"{table_dir.rstrip('/')}/run={run_id}")
+    )
+
+
+def current_spend_windows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The result table as of its latest run for every window."""
+    from streamlab.sinks.upsert import latest_per_key
+
+    runs = spark.read.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/run=*")
+    runs = runs.withColumn("run", F.col("run").cast("string"))
+    latest = latest_per_key(runs, ["user_id", "window_start"], "run", ["window_end", "spend", "last_time_ms"])
+    return latest.select("user_id", "window_start", "window_end", "spend", "last_time_ms")
 
 
 def user_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:

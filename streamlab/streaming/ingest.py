@@ -36,5 +36,5 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_log_folder(spark: SparkSession, folder: str, table_dir: str) -> None:
-    """Write the lines of a log folder to a table partitioned by file."""
-    read_log_folder(spark, folder).write.mode("overwrite").parquet(table_dir)
+    """Write the lines of a log folder to a new table ``table_dir``."""
+    read_log_folder(spark, folder).write.mode("errorifexists").parquet(table_dir)

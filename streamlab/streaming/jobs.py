@@ -12,8 +12,8 @@
   one output row per input row, with the total per key kept in state.
 
 ``foreachBatch`` writers put each micro-batch in its own ``batch_id``
-partition and overwrite that partition only, so a batch replayed after a
-failure replaces its own earlier output instead of adding to it.
+partition and skip a batch whose partition is already committed, so a batch
+replayed after a failure is written once.
 """
 
 from __future__ import annotations
@@ -33,14 +33,22 @@ from streamlab.streaming.runner import append_parquet, start
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id=<id>`` of ``path``, replacing only that partition."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write ``df`` as partition ``batch_id=<id>`` of ``path`` unless that batch is already committed.
+
+    Spark writes the partition's ``_SUCCESS`` marker only after all its files
+    are in place, so a batch replayed after a failure finds the marker and
+    adds nothing; a batch that failed before committing left no visible files.
+    """
+    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(target)
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def stream_parsed(

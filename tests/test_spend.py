@@ -53,3 +53,15 @@ def test_watermark_drops_rows_behind_closed_windows(spark):
     assert late == [5, 6]
     wm = {r.seq: r.watermark_ms for r in out.collect()}
     assert wm[0] is None and wm[1] == -1000 and wm[3] == 9000 and wm[7] == 10000
+
+
+def test_backfill_runs_replace_earlier_windows(spark, sf0001, tmp_path):
+    table = str(tmp_path / "spend10")
+    full = spend.user_spend_10s_backfill(spark, sf0001)
+    # A first run with halved spend, then the true recomputation: the later run must win.
+    spend.write_backfill(full.withColumn("spend", F.col("spend") / 2), table, "20240101T000000")
+    spend.write_backfill(full, table, "20240102T000000")
+    current = spend.current_spend_windows(spark, table)
+    from conftest import assert_same_rows
+
+    assert_same_rows(current.toPandas(), full.toPandas(), ["user_id", "window_start"])
