@@ -35,7 +35,7 @@ def test_late_rows_and_kept_rows_cover_valid_rows(spark, sf0001):
 
 
 def test_watermark_drops_rows_behind_closed_windows(spark):
-    # Timed spend with out-of-order rows: seq gives the arrival order.
+    # Timed spend made up for the test, with out-of-order rows; seq gives the arrival order.
     rows = [
         (0, 1, 10.0, 1000),
         (1, 1, 20.0, 9000),
