@@ -136,3 +136,33 @@ def stream_ascending_sum_3min(lines: DataFrame, out_dir: str, checkpoint: str, t
     rows = stream_windows.event_time(records.valid_records(lines, KEYED), delay="0 seconds")
     agg = stream_windows.windowed(rows, ["key"], "event_ts", "3 minutes", [F.sum("time_ms").alias("time_sum")])
     return start(append_parquet(agg, out_dir), checkpoint, trigger)
+
+
+def stream_keyed_count_60s_exact(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form with the per-row 2 s watermark; read with :func:`keyed_counts_so_far`."""
+    from streamlab.streaming.ordered import count_rows, stream_ordered_windows
+
+    rows = records.valid_records(lines, KEYED)
+    return stream_ordered_windows(rows, out_dir, checkpoint, ["key"], "60 seconds", 2000, [count_rows("row_count")], trigger=trigger)
+
+
+def keyed_counts_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    from streamlab.streaming.ordered import count_rows, merge_deltas
+
+    return merge_deltas(spark, out_dir, ["key"], [count_rows("row_count")])
+
+
+def stream_ascending_sum_3min_exact(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form of the in-order rule (a row is dropped when its window ended at or before the largest earlier time)."""
+    from streamlab.streaming.ordered import stream_ordered_windows, sum_of
+
+    rows = records.valid_records(lines, KEYED)
+    return stream_ordered_windows(
+        rows, out_dir, checkpoint, ["key"], "3 minutes", 0, [sum_of("time_ms", "time_sum")], late_when="window_end", trigger=trigger
+    )
+
+
+def ascending_sums_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    from streamlab.streaming.ordered import merge_deltas, sum_of
+
+    return merge_deltas(spark, out_dir, ["key"], [sum_of("time_ms", "time_sum")])

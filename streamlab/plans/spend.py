@@ -262,3 +262,37 @@ def stream_user_mean_spend_30s(lines: DataFrame, table_dir: str, checkpoint: str
     rows = records.valid_records(lines, SPEND_AMOUNT, keep=("seq", "arrival_ts"))
     agg = stream_windows.windowed(rows, ["user_id"], "arrival_ts", "30 seconds", [F.avg("spend").alias("mean_spend")])
     return stream_window_updates(agg, table_dir, checkpoint, trigger)
+
+
+# Spend and last-arrived time, as per-batch parts merged over all batches.
+def _spend_deltas():
+    from streamlab.streaming.ordered import last_by, sum_of
+
+    return [sum_of("spend", "spend"), last_by("time_ms", "seq", "last_time_ms")]
+
+
+def stream_user_spend_10s_exact(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form with the per-row 2 s watermark: results equal :func:`user_spend_10s` on the same rows.
+
+    Read the windows with :func:`spend_windows_so_far` and the dropped rows
+    with :func:`late_spend_rows_so_far`.
+    """
+    from streamlab.streaming.ordered import stream_ordered_windows
+
+    rows = records.valid_records(lines, SPEND)
+    return stream_ordered_windows(
+        rows, out_dir, checkpoint, ["user_id"], WINDOW, WATERMARK_DELAY_MS, _spend_deltas(),
+        late_cols=["seq", "user_id", "spend", "time_ms"], trigger=trigger,
+    )
+
+
+def spend_windows_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    from streamlab.streaming.ordered import merge_deltas
+
+    return merge_deltas(spark, out_dir, ["user_id"], _spend_deltas())
+
+
+def late_spend_rows_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    from streamlab.streaming.ordered import late_rows
+
+    return late_rows(spark, out_dir, "seq long, user_id int, spend double, time_ms long, watermark_ms long")

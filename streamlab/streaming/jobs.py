@@ -40,12 +40,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     adds nothing; a batch that failed before committing left no visible files.
     """
     target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
     df.write.mode("append").parquet(target)
 
 
-def _exists(spark, path: str) -> bool:
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
