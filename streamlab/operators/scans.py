@@ -5,7 +5,8 @@ ordered over the whole table, Spark would move every row into a single task;
 partitioned by a hot key, one task would hold a third of the data.  Both
 scans here are two-level instead:
 
-1. Cut the order into ``chunks``: consecutive ranges of a monotone column.
+1. Cut the order into ``chunks``: consecutive ranges of a monotone column,
+   at approximate quantiles so that each holds about as many rows.
 2. Reduce each (key, chunk) to one value and scan those small per-chunk
    values across chunks.
 3. Scan inside each (key, chunk) with a window partitioned by both, so a hot
@@ -31,26 +32,41 @@ def default_chunks(df: DataFrame) -> int:
     return max(4 * parts, 8)
 
 
-def order_bounds(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
-    """Smallest and largest value of ``order_col``: one aggregate that reads only that column."""
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    return (None, None) if lo is None else (int(lo), int(hi))
+def order_cuts(df: DataFrame, order_col: str, chunks: int | None = None) -> list[float]:
+    """Cut points splitting ``order_col`` into ``chunks`` ranges of about equal row counts.
+
+    One ``percentile_approx`` aggregate over the order column alone: its
+    memory is bounded by the accuracy, and only the ``chunks - 1`` cut points
+    (a number fixed by the caller) come back to the driver.  Equal row counts
+    keep the chunks even when arrivals come in bursts.
+    """
+    n = chunks or default_chunks(df)
+    if n <= 1:
+        return []
+    probs = [i / n for i in range(1, n)]
+    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 20 * n))).first()
+    cuts = row[0] or []
+    return sorted(set(float(c) for c in cuts))
 
 
-def with_chunks(df: DataFrame, order_col: str, chunks: int | None = None, bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
-    """Add ``_chunk``: the range of ``order_col`` (integral) each row falls in.
+def with_chunks(df: DataFrame, order_col: str, chunks: int | None = None, cuts: list[float] | None = None) -> DataFrame:
+    """Add ``_chunk``: the index of the ordered range of ``order_col`` each row falls in.
 
-    ``bounds`` (from :func:`order_bounds`) may come from a superset of the
-    rows, such as the raw table before parsing, which is cheaper to scan;
-    without them they are computed from ``df``.  Ranges have equal width, so
-    ``chunks`` bounds the number of distinct chunk values.
+    ``cuts`` (from :func:`order_cuts`) may come from a superset of the rows,
+    such as the raw table before parsing, which is cheaper to scan; without
+    them they are computed from ``df``.  The chunk never decreases along the
+    order, and there are at most ``len(cuts) + 1`` chunks.
     """
-    n = chunks or default_chunks(df)
-    lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
-    if lo is None:
+    from pyspark.ml.feature import Bucketizer
+
+    splits = cuts if cuts is not None else order_cuts(df, order_col, chunks)
+    if not splits:
         return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
-    width = max((hi - lo) // n + 1, 1)
-    return df.withColumn(CHUNK, F.call_function("div", F.col(order_col) - F.lit(lo), F.lit(width)).cast("bigint"))
+    bucketizer = Bucketizer(
+        splits=[float("-inf"), *splits, float("inf")], inputCol="_order_value", outputCol="_bucket", handleInvalid="keep"
+    )
+    staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    return bucketizer.transform(staged).withColumn(CHUNK, F.col("_bucket").cast("bigint")).drop("_order_value", "_bucket")
 
 
 def prefix_max_before(df: DataFrame, order_cols: list[str], value_col: str, out_col: str, chunk_col: str = CHUNK) -> DataFrame:

@@ -24,14 +24,14 @@ def stamp_watermark(
     order_col: str = "seq",
     out_col: str = "watermark_ms",
     chunks: int | None = None,
-    bounds: tuple[int | None, int | None] | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``time_col`` among earlier rows (by ``order_col``) minus ``delay_ms``.
 
-    Null for the first row, which meets no watermark.  ``bounds`` of the order
-    column may be taken from the raw input (see :func:`streamlab.operators.scans.order_bounds`).
+    Null for the first row, which meets no watermark.  ``cuts`` of the order
+    column may be taken from the raw input (see :func:`streamlab.operators.scans.order_cuts`).
     """
-    chunked = with_chunks(df, order_col, chunks, bounds)
+    chunked = with_chunks(df, order_col, chunks, cuts)
     stamped = prefix_max_before(chunked, [order_col], time_col, "_max_before")
     return stamped.withColumn(out_col, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before", CHUNK)
 
@@ -64,10 +64,10 @@ def split_late(
     delay_ms: int,
     time_col: str = "time_ms",
     order_col: str = "seq",
-    bounds: tuple[int | None, int | None] | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Rows with their event-time window, watermark and ``late`` flag."""
-    stamped = stamp_watermark(df, time_col, delay_ms, order_col, bounds=bounds)
+    stamped = stamp_watermark(df, time_col, delay_ms, order_col, cuts=cuts)
     windowed = with_window(stamped, millis_to_ts(F.col(time_col)), size)
     return windowed.withColumn("late", is_late())
 

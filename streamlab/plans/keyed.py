@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamlab.functions.time import millis_to_ts
 from streamlab.operators import records
-from streamlab.operators.scans import order_bounds
+from streamlab.operators.scans import order_cuts
 from streamlab.operators.windows import aggregate_windows, is_late, stamp_watermark, window_end_ms, with_window
 from streamlab.plans.formats import KEYED
 from streamlab.sources.tables import read_table
@@ -28,7 +28,7 @@ def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stamped(spark: SparkSession, data_dir: str, delay_ms: int, out_col: str = "watermark_ms") -> DataFrame:
     lines = read_table(spark, data_dir, "keyed_lines")
     rows = records.valid_records(lines, KEYED)
-    return stamp_watermark(rows, "time_ms", delay_ms, out_col=out_col, bounds=order_bounds(lines, "seq"))
+    return stamp_watermark(rows, "time_ms", delay_ms, out_col=out_col, cuts=order_cuts(lines, "seq"))
 
 
 def keyed_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:

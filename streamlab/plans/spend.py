@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from streamlab.functions.time import millis_to_ts, utc_day
 from streamlab.operators import records
 from streamlab.operators.aggregates import top_k_per_group
-from streamlab.operators.scans import order_bounds, running_total, with_chunks
+from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, split_late, with_window
 from streamlab.plans.formats import SPEND, SPEND_AMOUNT
 from streamlab.sources.tables import read_table
@@ -38,7 +38,7 @@ def spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "spend_lines")
     rows = records.valid_records(lines, SPEND)
-    return split_late(rows, WINDOW, WATERMARK_DELAY_MS, bounds=order_bounds(lines, "seq"))
+    return split_late(rows, WINDOW, WATERMARK_DELAY_MS, cuts=order_cuts(lines, "seq"))
 
 
 def spend_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def user_mean_spend_30s(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid purchase with its user's total spend so far in arrival order."""
     lines = read_table(spark, data_dir, "spend_lines")
-    rows = with_chunks(records.valid_records(lines, SPEND), "seq", bounds=order_bounds(lines, "seq"))
+    rows = with_chunks(records.valid_records(lines, SPEND), "seq", cuts=order_cuts(lines, "seq"))
     totals = running_total(rows, ["user_id"], ["seq"], F.col("spend"), "running_spend")
     return totals.select("seq", "user_id", "spend", "running_spend")
 
