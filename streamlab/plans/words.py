@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamlab.functions.tokens import lower_words, nonempty
 from streamlab.operators.aggregates import having, top_k
 from streamlab.operators.heavy_hitters import approx_top_items
-from streamlab.operators.scans import running_total
+from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, with_window
 from streamlab.sources.tables import read_table
 
@@ -67,16 +67,18 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_items(words, "word", 5, "total")
 
 
-def running_word_count(spark: SparkSession, data_dir: str, chunk_ms: int = 60_000) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with the number of occurrences of that word so far.
 
-    The count runs in message order, then word position.  The scan is cut in
-    ``chunk_ms`` slices of broker time so that a frequent word is counted by
-    many tasks at once.
+    The count runs in message order, then word position.  The scan is cut at
+    quantiles of broker time, so a frequent word is counted by many tasks at
+    once, each over about as many messages.
     """
-    msgs = messages(spark, data_dir).select(*MESSAGE_ORDER, "value")
-    toks = tokens_of(msgs, keep_empty=False).withColumnRenamed("token", "word")
-    chunked = toks.withColumn("_chunk", F.floor(F.unix_micros("broker_ts") / F.lit(chunk_ms * 1000)).cast("bigint"))
+    raw = messages(spark, data_dir)
+    cuts = order_cuts(raw.select(F.unix_micros("broker_ts").alias("_ts")), "_ts")
+    msgs = raw.select(*MESSAGE_ORDER, "value")
+    toks = tokens_of(msgs, keep_empty=False).withColumnRenamed("token", "word").withColumn("_ts", F.unix_micros("broker_ts"))
+    chunked = with_chunks(toks, "_ts", cuts=cuts).drop("_ts")
     counted = running_total(chunked, ["word"], [*MESSAGE_ORDER, "token_pos"], None, "running_count")
     return counted.select("partition_id", "msg_offset", F.col("token_pos").cast("int"), "word", "running_count")
 
