@@ -1,4 +1,4 @@
-"""Event-time helpers: epoch milliseconds to timestamps and window bounds."""
+"""Event-time helpers: epoch milliseconds as timestamps and UTC days."""
 
 from __future__ import annotations
 
@@ -15,29 +15,6 @@ def millis_to_ts(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
-def ts_to_millis(ts: Column | str) -> Column:
-    """A timestamp as epoch milliseconds, truncating sub-millisecond digits."""
-    return F.unix_millis(_col(ts))
-
-
 def utc_day(ms: Column | str) -> Column:
     """The UTC calendar day of epoch milliseconds, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
-
-
-def window_bounds(ts: Column | str, size: str, slide: str | None = None, prefix: str = "window") -> list[Column]:
-    """``window_start`` and ``window_end`` columns of the epoch-aligned window holding ``ts``.
-
-    Returns the struct fields of ``F.window`` so callers can group on them
-    directly; for sliding windows use :func:`window_struct` inside ``groupBy``
-    because a row then belongs to several windows.
-    """
-    w = window_struct(ts, size, slide)
-    return [w.start.alias(f"{prefix}_start"), w.end.alias(f"{prefix}_end")]
-
-
-def window_struct(ts: Column | str, size: str, slide: str | None = None) -> Column:
-    """``F.window`` over ``ts``: ``[start, start + size)``, aligned to the epoch."""
-    if slide is None:
-        return F.window(_col(ts), size)
-    return F.window(_col(ts), size, slide)

@@ -28,10 +28,12 @@ def sentence_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased whitespace tokens of every sentence that has a text."""
     return sentence_docs(spark, data_dir).select("doc_id", "tokens")
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sentence and hash bucket (of 20), the number of its tokens there."""
     return text.hashed_term_counts(sentence_docs(spark, data_dir).select("doc_id", "tokens"))
 
 

@@ -17,8 +17,10 @@ from streamlab.sources.tables import read_table
 
 
 def tail_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grown file, the bytes up to its last newline and the bytes still waiting for one."""
     return committed_offsets(read_table(spark, data_dir, "tail_chunks"))
 
 
 def lines_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete line of the grown files with its byte offset."""
     return complete_lines(read_table(spark, data_dir, "tail_chunks"))
