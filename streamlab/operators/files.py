@@ -71,17 +71,28 @@ def complete_lines(chunks: DataFrame, file_col: str = "file_index", order_col: s
 
 
 def committed_offsets(chunks: DataFrame, file_col: str = "file_index", order_col: str = "chunk_id", text_col: str = "chunk") -> DataFrame:
-    """Per file: ``committed_offset`` (bytes up to its last newline) and ``pending_bytes`` after it."""
-    segs = line_segments(chunks, file_col, order_col, text_col)
-    placed = chunk_offsets(chunks, file_col, order_col, text_col)
-    total = placed.groupBy(file_col).agg(F.sum("nbytes").alias("_size"))
-    last_nl = segs.where("ends_line").groupBy(file_col).agg(
-        F.max(F.col("seg_start") + F.octet_length("text") + F.lit(1)).alias("_committed")
+    """Per file: ``committed_offset`` (bytes up to its last newline) and ``pending_bytes`` after it.
+
+    The pending bytes are those after the last newline of the last chunk
+    holding one, plus every later chunk; no line needs to be assembled.  The
+    per-file table of last newline chunks has one row per file.
+    """
+    sized = chunks.select(
+        file_col, order_col,
+        F.octet_length(text_col).cast("bigint").alias("_bytes"),
+        F.when(F.instr(text_col, "\n") > 0, F.octet_length(F.substring_index(text_col, "\n", -1))).cast("bigint").alias("_tail"),
+    )
+    last = sized.where(F.col("_tail").isNotNull()).groupBy(file_col).agg(
+        F.max_by("_tail", order_col).alias("_last_tail"), F.max(order_col).alias("_last_chunk")
+    )
+    joined = sized.join(last, file_col, "left")
+    after_last = F.when(F.col("_last_chunk").isNull() | (F.col(order_col) > F.col("_last_chunk")), F.col("_bytes")).otherwise(F.lit(0))
+    per_file = joined.groupBy(file_col).agg(
+        F.sum("_bytes").alias("_size"),
+        (F.sum(after_last) + F.coalesce(F.max("_last_tail"), F.lit(0))).alias("_pending"),
     )
-    joined = total.join(last_nl, file_col, "left")
-    committed = F.coalesce(F.col("_committed"), F.lit(0)).cast("bigint")
-    return joined.select(
+    return per_file.select(
         F.col(file_col).cast("int").alias(file_col),
-        committed.alias("committed_offset"),
-        (F.col("_size") - committed).cast("bigint").alias("pending_bytes"),
+        (F.col("_size") - F.col("_pending")).cast("bigint").alias("committed_offset"),
+        F.col("_pending").cast("bigint").alias("pending_bytes"),
     )
