@@ -14,7 +14,9 @@ appended logs need their own source.  This one is a Python data source:
   position of the line's first byte) and ``line`` (UTF-8 text without its
   newline and without a carriage return right before it).
 
-Files must be append-only and visible under the same path to every executor.
+Files must be append-only.  Paths are read through Arrow's file systems, so
+the folder may be local (visible under the same path on every executor) or a
+URI of a shared store such as ``hdfs://`` or ``s3://``.
 """
 
 from __future__ import annotations
@@ -30,6 +32,15 @@ _DIGITS = re.compile(r"(\d+)")
 _BLOCK = 1 << 16
 
 
+def _filesystem(path: str):
+    """The Arrow file system for ``path`` (a local path or a URI such as ``s3://`` or ``hdfs://``)."""
+    from pyarrow import fs
+
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
 def file_index_of(path: str) -> int:
     """The file's index: the first run of digits in its name (``3.txt`` is file 3)."""
     m = _DIGITS.search(os.path.basename(path))
@@ -38,23 +49,22 @@ def file_index_of(path: str) -> int:
     return int(m.group(1))
 
 
-def last_newline_end(path: str, size: int, floor: int) -> int:
+def last_newline_end(handle, size: int, floor: int) -> int:
     """The position right after the last newline byte before ``size``, but not below ``floor``."""
-    with open(path, "rb") as fh:
-        pos = size
-        while pos > floor:
-            start = max(floor, pos - _BLOCK)
-            fh.seek(start)
-            block = fh.read(pos - start)
-            idx = block.rfind(b"\n")
-            if idx >= 0:
-                return start + idx + 1
-            pos = start
+    pos = size
+    while pos > floor:
+        start = max(floor, pos - _BLOCK)
+        block = handle.read_at(pos - start, start)
+        idx = block.rfind(b"\n")
+        if idx >= 0:
+            return start + idx + 1
+        pos = start
     return floor
 
 
 @dataclass
 class ByteRange(InputPartition):
+    uri: str
     path: str
     start: int
     end: int
@@ -67,62 +77,80 @@ class TailStreamReader(DataSourceStreamReader):
         self.max_bytes = int(options.get("maxBytesPerPartition", 64 << 20))
         self._known: dict[str, int] = {}
 
-    def _files(self) -> list[str]:
-        names = sorted(os.listdir(self.directory))
-        return [os.path.join(self.directory, n) for n in names if os.path.isfile(os.path.join(self.directory, n)) and not n.startswith((".", "_"))]
+    def _files(self):
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(self.directory)
+        infos = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+        found = [i for i in infos if i.type == fs.FileType.File and not i.base_name.startswith((".", "_"))]
+        return filesystem, sorted(found, key=lambda i: i.path)
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
         latest = dict(self._known)
-        for path in self._files():
-            size = os.path.getsize(path)
-            floor = latest.get(path, 0)
-            if size > floor:
-                latest[path] = last_newline_end(path, size, floor)
+        filesystem, infos = self._files()
+        for info in infos:
+            floor = latest.get(info.path, 0)
+            if info.size > floor:
+                with filesystem.open_input_file(info.path) as handle:
+                    latest[info.path] = last_newline_end(handle, info.size, floor)
             else:
-                latest.setdefault(path, floor)
+                latest.setdefault(info.path, floor)
         self._known = latest
         return latest
 
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:
         parts = []
         for path, stop in sorted(end.items()):
-            begin = start.get(path, 0)
-            pos = begin
+            pos = start.get(path, 0)
             while pos < stop:
                 cut = min(stop, pos + self.max_bytes)
-                parts.append(ByteRange(path, pos, cut, stop))
+                parts.append(ByteRange(self.directory, path, pos, cut, stop))
                 pos = cut
         return parts
 
     def read(self, partition: ByteRange):
+        """Lines that start in ``[start, end)``; the last one may run on up to ``limit``."""
+        filesystem, _ = _filesystem(partition.uri)
         index = file_index_of(partition.path)
-        with open(partition.path, "rb") as fh:
+        with filesystem.open_input_file(partition.path) as handle:
             pos = partition.start
-            fh.seek(pos)
-            if pos > 0:
-                # A line that began in the previous range belongs to it.
-                fh.seek(pos - 1)
-                if fh.read(1) != b"\n":
-                    fh.readline()
-                pos = fh.tell()
-            while pos < partition.end and pos < partition.limit:
-                raw = fh.readline()
-                if not raw.endswith(b"\n"):
-                    break
-                text = raw[:-1]
-                if text.endswith(b"\r"):
-                    text = text[:-1]
-                yield (index, pos, text.decode("utf-8"))
-                pos += len(raw)
+            if pos > 0 and handle.read_at(1, pos - 1) != b"\n":
+                # The line running through the range start belongs to the previous range.
+                pos = _next_line_start(handle, pos, partition.limit)
+            buffer, buffer_at = b"", pos
+            while pos < partition.end:
+                nl = buffer.find(b"\n", pos - buffer_at)
+                if nl < 0:
+                    more = handle.read_at(min(_BLOCK * 16, partition.limit - (buffer_at + len(buffer))), buffer_at + len(buffer))
+                    if not more:
+                        break
+                    buffer = buffer[pos - buffer_at:] + more
+                    buffer_at = pos
+                    continue
+                raw = buffer[pos - buffer_at: nl]
+                if raw.endswith(b"\r"):
+                    raw = raw[:-1]
+                yield (index, pos, raw.decode("utf-8"))
+                pos = buffer_at + nl + 1
 
     def commit(self, end: dict) -> None:
         # Progress lives in the query checkpoint; the files are left untouched.
         return None
 
 
+def _next_line_start(handle, pos: int, limit: int) -> int:
+    while pos < limit:
+        block = handle.read_at(min(_BLOCK, limit - pos), pos)
+        idx = block.find(b"\n")
+        if idx >= 0:
+            return pos + idx + 1
+        pos += len(block)
+    return limit
+
+
 class TailFilesDataSource(DataSource):
     """``spark.readStream.format("tail_files").option("path", folder).load()``."""
 
