@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamlab.streaming.runner import append_parquet, run_to_end
+from streamlab.streaming.runner import append_parquet, run_to_end, start
 
 KAFKA_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 
@@ -79,3 +79,18 @@ def write_topic_folder(relayed: DataFrame, folder: str) -> DataStreamWriter:
 def relay(messages: DataFrame, sink_folder: str, checkpoint: str) -> None:
     """Relay every available value to the folder topic and stop."""
     run_to_end(write_topic_folder(relay_values(messages), sink_folder), checkpoint)
+
+
+def relay_kafka(spark: SparkSession, servers: str, source_topic: str, target_topic: str, checkpoint: str, interval: str = "5 seconds"):
+    """Run the live relay between two Kafka topics, committing progress every ``interval``.
+
+    Reads from the latest offsets on first start and from the checkpoint after
+    that; returns the running query.
+    """
+    relayed = relay_values(read_kafka(spark, servers, source_topic, "latest"))
+    return start(write_kafka(relayed, servers, target_topic), checkpoint, {"processingTime": interval})
+
+
+def ingest_topic_live(messages: DataFrame, table_dir: str, checkpoint: str, interval: str = "5 seconds"):
+    """Run topic ingestion continuously, one micro-batch every ``interval``; returns the running query."""
+    return start(append_parquet(topic_records(messages), table_dir), checkpoint, {"processingTime": interval})

@@ -39,3 +39,34 @@ def test_topic_ingest_and_relay(spark, tmp_path):
     assert got == [(0, 0, "k", "Hello  World"), (0, 1, None, None), (1, 0, None, "")]
     relayed = ingest.topic_relay(spark, str(topic), str(tmp_path / "out"), str(tmp_path / "ck2"))
     assert sorted(r.value for r in relayed.collect()) == ["", "Hello  World"]
+
+
+def test_batch_writer_replays_a_failed_batch_once(spark, tmp_path):
+    from streamlab.streaming.jobs import write_batch
+
+    src = tmp_path / "src"
+    spark.createDataFrame([(i, f"line {i}") for i in range(10)], "seq long, line string").repartition(2).write.parquet(str(src))
+    failed = {"done": False}
+
+    def flaky(batch, batch_id):
+        write_batch(batch.where("seq % 2 = 0"), str(tmp_path / "even"), batch_id)
+        if not failed["done"]:
+            failed["done"] = True
+            raise RuntimeError("stopped between two outputs")
+        write_batch(batch.where("seq % 2 = 1"), str(tmp_path / "odd"), batch_id)
+
+    def run():
+        stream = spark.readStream.schema("seq long, line string").parquet(str(src))
+        q = stream.writeStream.foreachBatch(flaky).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+        try:
+            q.awaitTermination()
+        except Exception:
+            pass
+        return q
+
+    first = run()
+    assert first.exception() is not None
+    run()
+    even = sorted(r.seq for r in spark.read.parquet(str(tmp_path / "even")).collect())
+    odd = sorted(r.seq for r in spark.read.parquet(str(tmp_path / "odd")).collect())
+    assert even == [0, 2, 4, 6, 8] and odd == [1, 3, 5, 7, 9]
