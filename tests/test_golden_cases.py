@@ -107,3 +107,22 @@ def test_sliding_integer_means(spark):
     out = aggregate_windows(with_window(df, "ts", "100 milliseconds", "50 milliseconds"), ["key"], [integer_mean("value").alias("m")])
     got = {(r.key, int(r.window_start.timestamp() * 1000)): r.m for r in out.collect()}
     assert got == {(1, -50): 1.0, (1, 0): 1.0, (1, 50): 3.0, (1, 100): 4.0, (2, -50): -3.0, (2, 0): -3.0}
+
+
+def test_running_word_count_per_occurrence(spark, tmp_path):
+    # Two topic messages made up for the test, the second arriving later.
+    rows = [(0, 0, 1_000_000, "A a b"), (1, 0, 2_000_000, "a")]
+    df = spark.createDataFrame(rows, "msg_offset long, partition_id int, us long, value string")
+    df.withColumn("broker_ts", F.timestamp_micros("us")).drop("us").withColumn("msg_key", F.lit(None).cast("string")).write.parquet(
+        str(tmp_path / "word_msgs.parquet")
+    )
+    got = sorted((r.msg_offset, r.token_pos, r.word, r.running_count) for r in words.running_word_count(spark, str(tmp_path)).collect())
+    assert got == [(0, 0, "a", 1), (0, 1, "a", 2), (0, 2, "b", 1), (1, 0, "a", 3)]
+
+
+def test_text_scan_reads_every_line(spark, tmp_path):
+    from streamlab.sources.text import text_scan
+
+    # Five one-word lines made up for the test, without a final newline.
+    (tmp_path / "data.txt").write_text("hello\nworld\nhello\nflink\nspark", encoding="utf-8")
+    assert [r.value for r in text_scan(spark, str(tmp_path / "data.txt")).collect()] == ["hello", "world", "hello", "flink", "spark"]
