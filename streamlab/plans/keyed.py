@@ -19,6 +19,9 @@ from streamlab.operators.scans import order_cuts
 from streamlab.operators.windows import aggregate_windows, is_late, stamp_watermark, window_end_ms, with_window
 from streamlab.plans.formats import KEYED
 from streamlab.sources.tables import read_table
+from streamlab.streaming import windows as stream_windows
+from streamlab.streaming.ordered import count_rows, merge_deltas, stream_ordered_windows, sum_of
+from streamlab.streaming.runner import append_parquet, start
 
 
 def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +123,6 @@ FROM valid
 
 def stream_keyed_count_60s(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form: readings per key and 60 s window on Spark's 2 s watermark, appended once closed."""
-    from streamlab.streaming import windows as stream_windows
-    from streamlab.streaming.runner import append_parquet, start
 
     rows = stream_windows.event_time(records.valid_records(lines, KEYED), delay="2 seconds")
     agg = stream_windows.windowed(rows, ["key"], "event_ts", "60 seconds", [F.count(F.lit(1)).alias("row_count")])
@@ -130,8 +131,6 @@ def stream_keyed_count_60s(lines: DataFrame, out_dir: str, checkpoint: str, trig
 
 def stream_ascending_sum_3min(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form: event-time sums per key and 3-minute window, assuming in-order events (no delay)."""
-    from streamlab.streaming import windows as stream_windows
-    from streamlab.streaming.runner import append_parquet, start
 
     rows = stream_windows.event_time(records.valid_records(lines, KEYED), delay="0 seconds")
     agg = stream_windows.windowed(rows, ["key"], "event_ts", "3 minutes", [F.sum("time_ms").alias("time_sum")])
@@ -140,21 +139,18 @@ def stream_ascending_sum_3min(lines: DataFrame, out_dir: str, checkpoint: str, t
 
 def stream_keyed_count_60s_exact(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form with the per-row 2 s watermark; read with :func:`keyed_counts_so_far`."""
-    from streamlab.streaming.ordered import count_rows, stream_ordered_windows
 
     rows = records.valid_records(lines, KEYED)
     return stream_ordered_windows(rows, out_dir, checkpoint, ["key"], "60 seconds", 2000, [count_rows("row_count")], trigger=trigger)
 
 
 def keyed_counts_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    from streamlab.streaming.ordered import count_rows, merge_deltas
 
     return merge_deltas(spark, out_dir, ["key"], [count_rows("row_count")])
 
 
 def stream_ascending_sum_3min_exact(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form of the in-order rule (a row is dropped when its window ended at or before the largest earlier time)."""
-    from streamlab.streaming.ordered import stream_ordered_windows, sum_of
 
     rows = records.valid_records(lines, KEYED)
     return stream_ordered_windows(
@@ -163,6 +159,5 @@ def stream_ascending_sum_3min_exact(lines: DataFrame, out_dir: str, checkpoint:
 
 
 def ascending_sums_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    from streamlab.streaming.ordered import merge_deltas, sum_of
 
     return merge_deltas(spark, out_dir, ["key"], [sum_of("time_ms", "time_sum")])

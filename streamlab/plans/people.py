@@ -12,7 +12,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamlab.functions.fields import text_before
 from streamlab.operators import records

@@ -15,7 +15,7 @@ registered as views; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlab.functions.time import millis_to_ts, utc_day
@@ -24,7 +24,12 @@ from streamlab.operators.aggregates import top_k_per_group
 from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, split_late, with_window
 from streamlab.plans.formats import SPEND, SPEND_AMOUNT
+from streamlab.sinks.upsert import latest_per_key
 from streamlab.sources.tables import read_table
+from streamlab.streaming import windows as stream_windows
+from streamlab.streaming.jobs import running_counts, stream_window_updates
+from streamlab.streaming.ordered import last_by, late_rows, merge_deltas, stream_ordered_windows, sum_of
+from streamlab.streaming.runner import append_parquet, start
 
 WATERMARK_DELAY_MS = 2000
 WINDOW = "10 seconds"
@@ -95,7 +100,6 @@ def write_backfill(result: DataFrame, table_dir: str, run_id: str) -> None:
 
 def current_spend_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The result table as of its latest run for every window."""
-    from streamlab.sinks.upsert import latest_per_key
 
     runs = spark.read.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/run=*")
     runs = runs.withColumn("run", F.col("run").cast("string"))
@@ -237,15 +241,12 @@ FROM valid
 
 def stream_user_spend_10s(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form: spend per user and 10 s window on Spark's watermark, appended once per closed window."""
-    from streamlab.streaming import windows as stream_windows
-    from streamlab.streaming.runner import append_parquet, start
 
     return start(append_parquet(stream_windows.spend_windows(lines, SPEND), out_dir), checkpoint, trigger)
 
 
 def stream_running_user_spend(lines: DataFrame) -> DataFrame:
     """Live form of :func:`running_user_spend`: one row per valid purchase, totals kept in state."""
-    from streamlab.streaming.jobs import running_counts
 
     rows = records.valid_records(lines, SPEND)
     return running_counts(
@@ -256,8 +257,6 @@ def stream_running_user_spend(lines: DataFrame) -> DataFrame:
 
 def stream_user_mean_spend_30s(lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form of :func:`user_mean_spend_30s`: window means kept current in a change table."""
-    from streamlab.streaming import windows as stream_windows
-    from streamlab.streaming.jobs import stream_window_updates
 
     rows = records.valid_records(lines, SPEND_AMOUNT, keep=("seq", "arrival_ts"))
     agg = stream_windows.windowed(rows, ["user_id"], "arrival_ts", "30 seconds", [F.avg("spend").alias("mean_spend")])
@@ -266,7 +265,6 @@ def stream_user_mean_spend_30s(lines: DataFrame, table_dir: str, checkpoint: str
 
 # Spend and last-arrived time, as per-batch parts merged over all batches.
 def _spend_deltas():
-    from streamlab.streaming.ordered import last_by, sum_of
 
     return [sum_of("spend", "spend"), last_by("time_ms", "seq", "last_time_ms")]
 
@@ -277,7 +275,6 @@ def stream_user_spend_10s_exact(lines: DataFrame, out_dir: str, checkpoint: str,
     Read the windows with :func:`spend_windows_so_far` and the dropped rows
     with :func:`late_spend_rows_so_far`.
     """
-    from streamlab.streaming.ordered import stream_ordered_windows
 
     rows = records.valid_records(lines, SPEND)
     return stream_ordered_windows(
@@ -287,12 +284,10 @@ def stream_user_spend_10s_exact(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def spend_windows_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    from streamlab.streaming.ordered import merge_deltas
 
     return merge_deltas(spark, out_dir, ["user_id"], _spend_deltas())
 
 
 def late_spend_rows_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    from streamlab.streaming.ordered import late_rows
 
     return late_rows(spark, out_dir, "seq long, user_id int, spend double, time_ms long, watermark_ms long")

@@ -22,6 +22,8 @@ from streamlab.operators.heavy_hitters import approx_top_items
 from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, with_window
 from streamlab.sources.tables import read_table
+from streamlab.streaming import windows as stream_windows
+from streamlab.streaming.jobs import running_counts, stream_window_updates
 
 # Order of messages: broker time, then partition and offset.
 MESSAGE_ORDER = ["broker_ts", "partition_id", "msg_offset"]
@@ -139,8 +141,6 @@ def stream_hot_words_5s(msgs: DataFrame, table_dir: str, checkpoint: str, trigge
     Read the hot words with :func:`streamlab.streaming.jobs.current_windows`
     and keep counts above 5; counts only grow, so a window once hot stays hot.
     """
-    from streamlab.streaming import windows as stream_windows
-    from streamlab.streaming.jobs import stream_window_updates
 
     toks = tokens_of(msgs.select("broker_ts", "value")).withColumnRenamed("token", "word")
     agg = stream_windows.windowed(toks, ["word"], "broker_ts", "5 seconds", [F.count(F.lit(1)).alias("count")])
@@ -153,8 +153,6 @@ def stream_hot_words_wall_clock(msgs: DataFrame, table_dir: str, checkpoint: str
     Every micro-batch stamps its messages with its own clock, so the result
     depends on when batches run; windows are kept current in a change table.
     """
-    from streamlab.streaming import windows as stream_windows
-    from streamlab.streaming.jobs import stream_window_updates
 
     stamped = stream_windows.arrival_now(msgs.select("value"), "clock_ts")
     toks = tokens_of(stamped).withColumnRenamed("token", "word")
@@ -164,7 +162,6 @@ def stream_hot_words_wall_clock(msgs: DataFrame, table_dir: str, checkpoint: str
 
 def stream_running_word_count(msgs: DataFrame) -> DataFrame:
     """Live form of :func:`running_word_count`: per-word totals kept in state, one row per occurrence."""
-    from streamlab.streaming.jobs import running_counts
 
     toks = tokens_of(msgs.select(*MESSAGE_ORDER, "value"), keep_empty=False).withColumnRenamed("token", "word")
     return running_counts(
