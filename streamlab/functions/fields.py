@@ -23,9 +23,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(line: Column | str, sep: str = ",") -> Column:
-    """All pieces of ``line`` between separators, trailing empty pieces included."""
-    return F.split(_col(line), _regex_literal(sep), -1)
+def split_fields(line: Column | str, sep: str = ",", limit: int = -1) -> Column:
+    """Pieces of ``line`` between separators, trailing empty pieces included.
+
+    With ``limit`` the line is split at its first ``limit - 1`` separators
+    only and the rest stays in the last piece: the earlier pieces are the same
+    as in a full split, and a line has fewer than ``n <= limit`` pieces
+    exactly when the full split has.
+    """
+    return F.split(_col(line), _regex_literal(sep), limit)
 
 
 def _regex_literal(sep: str) -> str:

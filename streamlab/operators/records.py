@@ -83,7 +83,10 @@ def parse_lines(df: DataFrame, fmt: LineFormat, line_col: str = "line", keep: tu
     so every regular expression runs once per field and row, however often
     later steps (filters, window bounds) refer to the field.
     """
-    split = df.select(*[F.col(k) for k in keep], F.col(line_col).alias("_line"), fx.split_fields(F.col(line_col), fmt.sep).alias("_parts"))
+    # Fields after the last one used never matter, so the split stops there.
+    limit = max([f.index for f in fmt.fields] + [fmt.min_fields - 1]) + 2
+    parts = fx.split_fields(F.col(line_col), fmt.sep, limit)
+    split = df.select(*[F.col(k) for k in keep], F.col(line_col).alias("_line"), parts.alias("_parts"))
     typed = _typed_fields(F.col("_parts"), fmt)
     record = F.struct(*[value.alias(f.name) for f, value in typed], F.size("_parts").alias("_n"))
     staged = split.select(*[F.col(k) for k in keep], "_line", F.inline(F.array(record)))

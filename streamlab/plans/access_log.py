@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlab.functions.tokens import split_at_spaces
 from streamlab.operators.aggregates import count_by_key, top_k, top_k_per_group
 from streamlab.operators.heavy_hitters import approx_top_items
 from streamlab.sources.tables import read_table
@@ -27,13 +26,16 @@ TIME_PIECE = r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def referrer_lines(log: DataFrame, with_day: bool = False) -> DataFrame:
-    """``referrer`` (and ``day`` when asked) of every kept log line."""
-    pieces = split_at_spaces(F.col("line"))
-    staged = log.select(pieces.alias("_p"))
-    kept = staged.where(F.size("_p") > REFERRER_INDEX).select(
-        F.get("_p", REFERRER_INDEX).alias("referrer"), F.get("_p", TIME_INDEX).alias("_time")
-    )
-    kept = kept.where(F.col("referrer").startswith('"http'))
+    """``referrer`` (and ``day`` when asked) of every kept log line.
+
+    Only pieces 4 and 11 matter, so the line is split at its first 11 spaces
+    and the rest stays in one last piece.  Piece 11 is then the same as in a
+    full split, and when it starts with ``"http`` the line has more than 10
+    pieces even after trailing empty pieces are dropped.
+    """
+    pieces = F.split(F.col("line"), " ", REFERRER_INDEX + 2)
+    staged = log.select(F.get(pieces, REFERRER_INDEX).alias("referrer"), F.get(pieces, TIME_INDEX).alias("_time"))
+    kept = staged.where(F.col("referrer").startswith('"http'))
     if not with_day:
         return kept.select("referrer")
     day = F.when(F.col("_time").rlike(TIME_PIECE), F.try_to_date(F.substring("_time", 2, 11), "dd/MMM/yyyy"))
