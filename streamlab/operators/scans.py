@@ -27,8 +27,8 @@ CHUNK = "_chunk"
 
 def default_chunks(df: DataFrame) -> int:
     """Chunk count: four per shuffle partition, so each task gets a few ranges."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    parts = int(setting) if str(setting).isdigit() else 200
     return max(4 * parts, 8)
 
 
