@@ -62,3 +62,21 @@ def test_tail_stream_resumes_from_saved_offsets(spark, tmp_path):
                 fh.write(text.encode("utf-8"))
         df = ingest.file_tailing(spark, str(folder), str(tmp_path / "table"), str(tmp_path / "ck"), max_bytes_per_partition=2)
         assert sorted(map(tuple, df.collect())) == want
+
+
+def test_saved_offsets_equal_tail_offsets(spark, sf0001, tmp_path):
+    import json
+
+    chunks = read_table(spark, sf0001, "tail_chunks")
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for row in chunks.orderBy("chunk_id").collect():
+        with open(folder / f"{row.file_index}.txt", "ab") as fh:
+            fh.write(row.chunk.encode("utf-8"))
+    ck = tmp_path / "ck"
+    ingest.file_tailing(spark, str(folder), str(tmp_path / "table"), str(ck))
+    last = sorted((p for p in (ck / "offsets").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))[-1]
+    saved = json.loads(last.read_text().strip().splitlines()[-1])
+    by_index = {int(p.rsplit("/", 1)[-1].split(".")[0]): pos for p, pos in saved.items()}
+    want = {r.file_index: r.committed_offset for r in committed_offsets(chunks).collect()}
+    assert by_index == want
