@@ -106,7 +106,10 @@ def running_counts(
 
     Rows of a key within a micro-batch are sorted by ``order_cols``; the total
     carried between micro-batches is the only state, one number per key.  The
-    output keeps every input column plus ``out_col``.
+    output keeps every input column plus ``out_col``.  One task handles a
+    key's rows of one micro-batch, so bound micro-batches on the source
+    (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) to bound a hot key's
+    share; the batch form spreads a hot key over many tasks instead.
     """
 
     columns = [*rows.columns, out_col]
