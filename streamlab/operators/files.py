@@ -6,9 +6,9 @@ offsets, and into the offset up to which each file holds complete lines; it
 is the batch counterpart of the streaming tail source in
 :mod:`streamlab.sources.tail`.
 
-Everything is a DataFrame job: byte offsets of chunks are a running sum per
-file, and the line a piece of text belongs to is a running count of newlines
-per file, both computed with the two-level scan of
+Everything is a DataFrame job: the byte offset of a piece of text is a
+running sum of byte lengths per file, and the line it belongs to is a running
+count of newlines per file; both come from one two-level scan of
 :mod:`streamlab.operators.scans`, so one very large file is still spread over
 many tasks.  Only the pieces of a single line are ever gathered in one place.
 """
@@ -18,46 +18,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlab.operators.scans import running_total, with_chunks
-
-
-def chunk_offsets(chunks: DataFrame, file_col: str = "file_index", order_col: str = "chunk_id", text_col: str = "chunk") -> DataFrame:
-    """Chunks with ``nbytes`` and ``start``, the byte offset of the chunk in its file."""
-    sized = with_chunks(chunks.withColumn("nbytes", F.octet_length(text_col).cast("bigint")), order_col)
-    summed = running_total(sized, [file_col], [order_col], F.col("nbytes"), "_end")
-    return summed.withColumn("start", F.col("_end") - F.col("nbytes")).drop("_end")
+from streamlab.operators.scans import CHUNK, running_totals, with_chunks
 
 
 def line_segments(chunks: DataFrame, file_col: str = "file_index", order_col: str = "chunk_id", text_col: str = "chunk") -> DataFrame:
-    """Pieces of chunks between newlines: ``seg_start`` (file byte offset), ``text`` and ``ends_line``.
+    """Pieces of chunks between newlines, placed in their file.
 
-    A piece that ends with a newline closes a line; the text after a chunk's
-    last newline continues in the next chunk.
+    Columns: ``seg_start`` (the piece's byte offset in its file), ``text``,
+    ``ends_line`` (the piece is followed by a newline) and ``line_no`` (the
+    number of newlines before the piece in its file, so all pieces of a line
+    share it).  Both numbers are running sums per file in chunk and piece
+    order, computed in one two-level scan.
     """
-    placed = chunk_offsets(chunks, file_col, order_col, text_col)
-    pieces = placed.select(
-        file_col, order_col, "start", "_chunk",
-        F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("pos", "text"),
-        (F.size(F.split(F.col(text_col), "\n", -1)) - 1).alias("_newlines"),
+    chunked = with_chunks(chunks, order_col)
+    split = F.split(F.col(text_col), "\n", -1)
+    pieces = chunked.select(
+        file_col, order_col, CHUNK,
+        F.posexplode(split).alias("pos", "text"),
+        (F.size(split) - 1).alias("_newlines"),
     )
-    w = Window.partitionBy(file_col, order_col).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.octet_length("text") + F.lit(1)).over(w), F.lit(0)).cast("bigint")
-    segs = pieces.withColumn("seg_start", F.col("start") + before).withColumn("ends_line", F.col("pos") < F.col("_newlines"))
+    pieces = pieces.withColumn("ends_line", F.col("pos") < F.col("_newlines"))
     # The empty piece after a chunk's final newline holds no bytes.
-    segs = segs.where(F.col("ends_line") | (F.col("text") != F.lit("")))
-    return segs.select(file_col, order_col, "pos", "_chunk", "seg_start", "text", "ends_line")
+    pieces = pieces.where(F.col("ends_line") | (F.col("text") != F.lit("")))
+    nbytes = F.octet_length("text").cast("bigint") + F.col("ends_line").cast("bigint")
+    pieces = pieces.withColumn("_nbytes", nbytes)
+    summed = running_totals(
+        pieces, [file_col], [order_col, "pos"],
+        {"_end": F.col("_nbytes"), "_closed": F.col("ends_line").cast("bigint")},
+    )
+    return summed.select(
+        file_col, order_col, "pos",
+        (F.col("_end") - F.col("_nbytes")).alias("seg_start"),
+        "text", "ends_line",
+        (F.col("_closed") - F.col("ends_line").cast("bigint")).alias("line_no"),
+    )
 
 
 def complete_lines(chunks: DataFrame, file_col: str = "file_index", order_col: str = "chunk_id", text_col: str = "chunk") -> DataFrame:
     """Every complete line: ``file_index, byte_offset, line``.
 
     ``line`` has neither its newline nor a carriage return right before it.
-    Text after a file's last newline is not a line yet.
+    Text after a file's last newline is not a line yet.  Only the pieces of
+    one line are gathered together.
     """
     segs = line_segments(chunks, file_col, order_col, text_col)
-    closed_before = running_total(segs, [file_col], [order_col, "pos"], F.col("ends_line").cast("bigint"), "_closed")
-    numbered = closed_before.withColumn("line_no", F.col("_closed") - F.col("ends_line").cast("bigint"))
-    lines = numbered.groupBy(file_col, "line_no").agg(
+    lines = segs.groupBy(file_col, "line_no").agg(
         F.min("seg_start").alias("byte_offset"),
         F.max(F.col("ends_line").cast("int")).alias("_complete"),
         F.array_sort(F.collect_list(F.struct("seg_start", "text"))).alias("_parts"),

@@ -88,36 +88,53 @@ def prefix_max_before(df: DataFrame, order_cols: list[str], value_col: str, out_
     return joined.withColumn(out_col, F.greatest(F.col("_carry"), F.col("_inner"))).drop("_carry", "_inner")
 
 
-def running_total(
+def running_totals(
     df: DataFrame,
     keys: list[str],
     order_cols: list[str],
-    value: Column | None,
-    out_col: str,
+    values: dict[str, Column | None],
     chunk_col: str = CHUNK,
 ) -> DataFrame:
-    """Add ``out_col``: per key, the sum of ``value`` over rows up to and including this one.
+    """Add one column per entry of ``values``: per key, the sum of that value over rows up to and
+    including this one.
 
-    With ``value=None`` it counts rows; null values add nothing.  ``df`` must
-    carry ``chunk_col`` that does not decrease along ``order_cols``.
+    A value of None counts rows; null values add nothing.  ``df`` must carry
+    ``chunk_col`` that does not decrease along ``order_cols``.  All sums share
+    one window pass, one partial aggregate and one join.
 
     The per-chunk totals come from a partial aggregate of the input, so that
     side ships one row per (key, chunk) and task, not the rows themselves.
     """
-    v = F.lit(1).cast("bigint") if value is None else F.coalesce(value, F.lit(0).cast(df.select(value).schema[0].dataType))
-    base = df.withColumn("_v", v)
+    base = df
+    names = list(values)
+    for i, (out, value) in enumerate(values.items()):
+        v = F.lit(1).cast("bigint") if value is None else F.coalesce(value, F.lit(0).cast(df.select(value).schema[0].dataType))
+        base = base.withColumn(f"_v{i}", v)
     part = [*keys, chunk_col]
     inner = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order_cols]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    scanned = base.withColumn("_inner", F.sum("_v").over(inner))
-    per_chunk = base.groupBy(*part).agg(F.sum("_v").alias("_chunk_sum"))
-    carry = per_chunk.select(
-        *part,
-        F.sum("_chunk_sum")
-        .over(Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
+    scanned = base
+    for i in range(len(names)):
+        scanned = scanned.withColumn(f"_inner{i}", F.sum(f"_v{i}").over(inner))
+    per_chunk = base.groupBy(*part).agg(*[F.sum(f"_v{i}").alias(f"_chunk{i}") for i in range(len(names))])
+    before = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(*part, *[F.sum(f"_chunk{i}").over(before).alias(f"_carry{i}") for i in range(len(names))])
     joined = scanned.join(carry, part, "left")
-    total = F.coalesce(F.col("_carry"), F.lit(0).cast(joined.schema["_inner"].dataType)) + F.col("_inner")
-    return joined.withColumn(out_col, total).drop("_carry", "_inner", "_v")
+    for i, out in enumerate(names):
+        zero = F.lit(0).cast(joined.schema[f"_inner{i}"].dataType)
+        joined = joined.withColumn(out, F.coalesce(F.col(f"_carry{i}"), zero) + F.col(f"_inner{i}"))
+    return joined.drop(*[c for i in range(len(names)) for c in (f"_v{i}", f"_inner{i}", f"_carry{i}")])
+
+
+def running_total(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list[str],
+    value: Column | None,
+    out_col: str,
+    chunk_col: str = CHUNK,
+) -> DataFrame:
+    """Add ``out_col``: per key, the sum of ``value`` over rows up to and including this one
+    (a row count when ``value`` is None); see :func:`running_totals`."""
+    return running_totals(df, keys, order_cols, {out_col: value}, chunk_col)
