@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlab.operators.records import outcome_counts
+from streamlab.operators.records import parse_lines
 from streamlab.plans.formats import TABLE_FORMATS
 from streamlab.sources.tables import read_table
 
@@ -15,14 +15,17 @@ from streamlab.sources.tables import read_table
 def line_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table and outcome (``'valid'`` or the first failed check of its parse job).
 
-    Each table is aggregated on its own (partial aggregates before a small
-    shuffle) and the six small results are unioned.
+    The six tables' outcomes are unioned (a narrow step) and counted in one
+    aggregate, whose partial step runs in every scan task before a single
+    small shuffle.
     """
     parts = [
-        outcome_counts(read_table(spark, data_dir, name), fmt).select(F.lit(name).alias("table_name"), "outcome", "rows")
+        parse_lines(read_table(spark, data_dir, name), fmt, keep=()).select(
+            F.lit(name).alias("table_name"), F.coalesce(F.col("error"), F.lit("valid")).alias("outcome")
+        )
         for name, fmt in TABLE_FORMATS.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _outcomes_sql(parse_sql: str, table: str) -> str:
