@@ -124,5 +124,5 @@ def test_text_scan_reads_every_line(spark, tmp_path):
     from streamlab.sources.text import text_scan
 
     # Five one-word lines made up for the test, without a final newline.
-    (tmp_path / "data.txt").write_text("hello\nworld\nhello\nflink\nspark", encoding="utf-8")
-    assert [r.value for r in text_scan(spark, str(tmp_path / "data.txt")).collect()] == ["hello", "world", "hello", "flink", "spark"]
+    (tmp_path / "data.txt").write_text("alpha\nbeta\nalpha\ngamma\ndelta", encoding="utf-8")
+    assert [r.value for r in text_scan(spark, str(tmp_path / "data.txt")).collect()] == ["alpha", "beta", "alpha", "gamma", "delta"]
