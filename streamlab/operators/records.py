@@ -2,8 +2,9 @@
 
 A :class:`LineFormat` lists the fields of a record by position and type.  The
 checks run in field order; the first failing one names the error, so each
-line gets exactly one outcome.  Parsing is a single projection of built-in
-expressions: it adds no shuffle and works on batch and streaming input alike.
+line gets exactly one outcome.  Parsing is built-in expressions in narrow
+steps (a split, then a one-row generator of typed fields): it adds no shuffle
+and works on batch and streaming input alike.
 """
 
 from __future__ import annotations
