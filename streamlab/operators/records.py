@@ -117,14 +117,6 @@ def rejected_records(df: DataFrame, fmt: LineFormat, line_col: str = "line", kee
     return parsed.where(F.col("error").isNotNull()).select(*keep, line_col, "error")
 
 
-def outcome_counts(df: DataFrame, fmt: LineFormat, line_col: str = "line") -> DataFrame:
-    """Rows per outcome (``'valid'`` or the error), a partial-then-final hash aggregate."""
-    parsed = parse_lines(df, fmt, line_col, keep=())
-    return parsed.groupBy(F.coalesce(F.col("error"), F.lit("valid")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
 def write_parsed(
     parsed: DataFrame,
     typed_path: str,

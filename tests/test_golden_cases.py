@@ -126,3 +126,13 @@ def test_text_scan_reads_every_line(spark, tmp_path):
     # Five one-word lines made up for the test, without a final newline.
     (tmp_path / "data.txt").write_text("alpha\nbeta\nalpha\ngamma\ndelta", encoding="utf-8")
     assert [r.value for r in text_scan(spark, str(tmp_path / "data.txt")).collect()] == ["alpha", "beta", "alpha", "gamma", "delta"]
+
+
+def test_quarantine_keeps_line_and_reason(spark, tmp_path):
+    # Request lines made up for the test.
+    lines = _lines(spark, ["a,1,2", "b,x,2", "c"])
+    bad = sorted((r.seq, r.line, r.error) for r in records.rejected_records(lines, REQUEST).collect())
+    assert bad == [(1, "b,x,2", "latency_ms"), (2, "c", "fields")]
+    records.write_parsed(records.parse_lines(lines, REQUEST), str(tmp_path / "ok"), str(tmp_path / "bad"), REQUEST.names)
+    assert spark.read.parquet(str(tmp_path / "ok")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 2
