@@ -62,6 +62,9 @@ def complete_lines(chunks: DataFrame, file_col: str = "file_index", order_col: s
     one line are gathered together.
     """
     segs = line_segments(chunks, file_col, order_col, text_col)
+    # Text after a file's last newline may grow without bound: drop it before gathering lines.
+    closed = segs.groupBy(file_col).agg(F.sum(F.col("ends_line").cast("bigint")).alias("_lines"))
+    segs = segs.join(closed, file_col).where(F.col("line_no") < F.col("_lines"))
     lines = segs.groupBy(file_col, "line_no").agg(
         F.min("seg_start").alias("byte_offset"),
         F.max(F.col("ends_line").cast("int")).alias("_complete"),

@@ -114,8 +114,9 @@ class HashUpsert:
     """``foreachBatch`` writer: ``HSET key field value`` for the latest value of every field.
 
     ``client_factory`` returns an object with ``hset_many(key, mapping)`` (one
-    pipelined round trip per partition) and ``close()``.  It is called once per
-    partition on the executors, so it must be importable there.
+    pipelined round trip per call) and ``close()``.  It is called at most once
+    per partition on the executors, so it must be importable there; fields go
+    out in pipelines of at most ``pipeline_size`` entries.
     """
 
     key: str
@@ -123,23 +124,33 @@ class HashUpsert:
     value_cols: list[str]
     client_factory: Callable[[], object]
     seq_col: str = "seq"
+    pipeline_size: int = 10_000
 
     def entries(self, batch: DataFrame) -> DataFrame:
         latest = latest_per_key(batch, [self.field_col], self.seq_col, self.value_cols)
         return hash_entries(latest, self.field_col, self.value_cols)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key, factory = self.key, self.client_factory
+        key, factory, size = self.key, self.client_factory, self.pipeline_size
 
         def send(rows: Iterable) -> None:
-            mapping = {r["field"]: r["value"] for r in rows if r["value"] is not None}
-            if not mapping:
-                return
-            client = factory()
+            client = None
+            mapping: dict = {}
             try:
-                client.hset_many(key, mapping)
+                for r in rows:
+                    if r["value"] is None:
+                        continue
+                    mapping[r["field"]] = r["value"]
+                    if len(mapping) >= size:
+                        client = client or factory()
+                        client.hset_many(key, mapping)
+                        mapping = {}
+                if mapping:
+                    client = client or factory()
+                    client.hset_many(key, mapping)
             finally:
-                client.close()
+                if client is not None:
+                    client.close()
 
         self.entries(batch).foreachPartition(send)
 
