@@ -73,3 +73,13 @@ def test_upsert_statement_per_database():
     assert mysql.endswith("ON DUPLICATE KEY UPDATE age = VALUES(age), gender = VALUES(gender), height = VALUES(height)")
     pg = JdbcUpsert("jdbc:postgresql://db/app", "person_message", ["name"], cols).merge_sql()
     assert "ON CONFLICT (name) DO UPDATE SET age = EXCLUDED.age" in pg
+
+
+def test_hash_upsert_small_pipelines(spark, tmp_path):
+    path = str(tmp_path / "hash.jsonl")
+    writer = HashUpsert("person_message", "name", people.PERSON_VALUES, lambda: FileHashClient(path), pipeline_size=2)
+    writer(people.person_rows(spark.createDataFrame(FIRST + SECOND, "seq long, line string")), 0)
+    store = _replay(path)["person_message"]
+    assert len(store) == 5 and store["小明"] == "22:man:181.0"
+    with open(path, encoding="utf-8") as fh:
+        assert all(len(json.loads(line)["mapping"]) <= 2 for line in fh)
