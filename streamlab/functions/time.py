@@ -10,9 +10,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC, the range of Spark timestamps.
+MIN_TS_MS = -62_135_596_800_000
+MAX_TS_MS = 253_402_300_799_999
+
+
 def millis_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds (``bigint``) as a ``timestamp``."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds (``bigint``) as a ``timestamp``; null outside years 1 to 9999.
+
+    A time outside that range has no timestamp; it becomes null instead of
+    failing the whole job, and such a row lands in no time window.
+    """
+    c = _col(ms)
+    return F.when((c >= F.lit(MIN_TS_MS)) & (c <= F.lit(MAX_TS_MS)), F.timestamp_millis(c))
 
 
 def utc_day(ms: Column | str) -> Column:

@@ -136,3 +136,13 @@ def test_quarantine_keeps_line_and_reason(spark, tmp_path):
     records.write_parsed(records.parse_lines(lines, REQUEST), str(tmp_path / "ok"), str(tmp_path / "bad"), REQUEST.names)
     assert spark.read.parquet(str(tmp_path / "ok")).count() == 1
     assert spark.read.parquet(str(tmp_path / "bad")).count() == 2
+
+
+def test_times_outside_the_timestamp_range_do_not_fail(spark):
+    from streamlab.functions.time import millis_to_ts
+
+    # Event times made up for the test, one far beyond year 9999.
+    df = spark.createDataFrame([(1, 1_700_000_000_000), (2, 9_000_000_000_000_000_000)], "k int, ms long")
+    out = aggregate_windows(with_window(df, millis_to_ts("ms"), "10 seconds"), ["k"], [F.count(F.lit(1)).alias("n")])
+    got = {r.k: r.n for r in out.collect()}
+    assert got == {1: 1}
