@@ -44,3 +44,31 @@ def test_sequence_and_vectors(spark):
     stats = a.select([F.avg(F.col("values")[i]).alias(f"m{i}") for i in range(5)] + [F.stddev(F.col("values")[i]).alias(f"s{i}") for i in range(5)]).first()
     for i in range(5):
         assert abs(stats[f"m{i}"] - (i + 1)) < 0.02 and abs(stats[f"s{i}"] - 1) < 0.02
+
+
+def test_rate_paced_vectors_match_the_table_form(spark):
+    from streamlab.sources.generated import gaussian_stream
+
+    q = gaussian_stream(spark, rows_per_second=50, seed=3).writeStream.format("memory").queryName("vectors").start()
+    try:
+        import time
+
+        deadline = time.time() + 60
+        while spark.table("vectors").count() < 20 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    streamed = {r.id: r["values"] for r in spark.table("vectors").collect()}
+    table = {r.id: r["values"] for r in gaussian_vectors(spark, max(streamed) + 1, seed=3).collect()}
+    assert streamed and all(streamed[i] == table[i] for i in streamed)
+
+
+def test_tagged_stream_lands_each_tag_in_its_folder(spark, tmp_path):
+    from streamlab.sinks.tagged import stream_tagged, with_tag
+
+    src = tmp_path / "src"
+    spark.createDataFrame([(1,), (2,)], "v int").write.parquet(str(src))
+    stream = with_tag(spark.readStream.schema("v int").parquet(str(src)), "main")
+    stream_tagged(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert (tmp_path / "out" / "tag=main").is_dir()
+    assert sorted(r.v for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2]
