@@ -3,17 +3,19 @@
 * :func:`sentence_tokens` splits each sentence into lower-cased tokens.
 * :func:`hashed_term_counts` folds token counts into 20 hash buckets.
 * :func:`idf_weights` fits the inverse document frequency of each bucket and
-  can save it (:func:`save_idf`) so new documents are weighted later.
+  can save it (:func:`save_idf`); :func:`weight_documents` weights new
+  documents with the saved weights.
 * :func:`tfidf_features` weights every document's buckets.
 * :func:`tfidf_label_classifier` learns the label from the weights with a
-  logistic regression and predicts a label for every sentence.
+  logistic regression and predicts a label for every sentence; with a model
+  path it saves the model, which :func:`score_sentences` applies to new ones.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,13 @@ def save_idf(spark: SparkSession, data_dir: str, path: str) -> None:
     text.fit_idf(sentence_docs(spark, data_dir).select("doc_id", "tokens")).write().save(path)
 
 
+def weight_documents(docs: DataFrame, idf_path: str, id_col: str = "doc_id", text_col: str = "sentence") -> DataFrame:
+    """``id, bucket, weight`` rows for new documents, with weights saved by :func:`save_idf`."""
+    model = IDFModel.load(idf_path)
+    tokens = text.tokenize(docs, text_col).select(id_col, "tokens")
+    return text.vector_rows(text.tfidf_vectors(tokens, model), [id_col], "tfidf", "weight")
+
+
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, label, bucket, weight`` for every bucket a document's terms reach."""
     docs = sentence_docs(spark, data_dir).select("doc_id", "label", "tokens")
@@ -100,6 +109,17 @@ def tfidf_label_classifier(spark: SparkSession, data_dir: str, model_path: str |
     )
 
 
+def score_sentences(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "sentence") -> DataFrame:
+    """``id, prediction, probability`` for new sentences from a model saved by :func:`tfidf_label_classifier`."""
+    model = PipelineModel.load(model_path)
+    scored = model.transform(text.tokenize(docs, text_col).select(id_col, "tokens"))
+    return scored.select(
+        id_col,
+        F.col("prediction").cast("double"),
+        vector_to_array(F.col("probability")).getItem(1).alias("probability"),
+    )
+
+
 _TOKENS_SQL = r"""
 WITH docs AS (
   SELECT doc_id, label, lower(sentence) AS s FROM sentences WHERE sentence IS NOT NULL

@@ -80,3 +80,17 @@ def test_classifier_learns_labels(spark, sf001):
 def test_reject_report_matches_sql(spark, sf001):
     tables = ["spend_lines", "request_lines", "track_lines", "person_lines", "pair_lines", "keyed_lines"]
     assert_matches_sql(reports.line_reject_report(spark, sf001), reports.line_reject_report_sql(), sf001, tables, ["table_name", "outcome"])
+
+
+def test_saved_weights_and_model_score_new_documents(spark, sf0001, tmp_path):
+    idf_path, model_path = str(tmp_path / "idf"), str(tmp_path / "model")
+    sentences.save_idf(spark, sf0001, idf_path)
+    pred = sentences.tfidf_label_classifier(spark, sf0001, model_path)
+    docs = read_table(spark, sf0001, "sentences")
+    # Weighting the same documents with the saved weights gives the fitted rows again.
+    again = sentences.weight_documents(docs, idf_path).toPandas().sort_values(["doc_id", "bucket"]).reset_index(drop=True)
+    fitted = sentences.tfidf_features(spark, sf0001).toPandas().sort_values(["doc_id", "bucket"]).reset_index(drop=True)
+    assert (again.doc_id == fitted.doc_id).all() and ((again.weight - fitted.weight).abs() < 1e-12).all()
+    scored = sentences.score_sentences(docs, model_path).toPandas().set_index("doc_id")
+    first = pred.toPandas().set_index("doc_id")
+    assert (scored.loc[first.index].prediction == first.prediction).all()
