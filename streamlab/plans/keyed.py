@@ -20,7 +20,7 @@ from streamlab.operators.windows import aggregate_windows, is_late, stamp_waterm
 from streamlab.plans.formats import KEYED
 from streamlab.sources.tables import read_table
 from streamlab.streaming import windows as stream_windows
-from streamlab.streaming.ordered import count_rows, merge_deltas, stream_ordered_windows, sum_of
+from streamlab.streaming.ordered import count_rows, merge_deltas, stream_ordered_stamps, stream_ordered_windows, sum_of
 from streamlab.streaming.runner import append_parquet, start
 
 
@@ -60,9 +60,7 @@ def ascending_sum_3min(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_windows(windowed.where(~behind), ["key"], [F.sum("time_ms").alias("time_sum")])
 
 
-def watermark_3s_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid reading with its event time, the 3 s watermark it met and whether it is behind it."""
-    stamped = _stamped(spark, data_dir, 3000)
+def _stamp_columns(stamped: DataFrame) -> DataFrame:
     return stamped.select(
         "seq",
         "key",
@@ -72,6 +70,17 @@ def watermark_3s_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def watermark_3s_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid reading with its event time, the 3 s watermark it met and whether it is behind it."""
+    return _stamp_columns(_stamped(spark, data_dir, 3000))
+
+
+def stream_watermark_3s_stamp(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form: stamped readings land in ``out_dir/rows``, equal to :func:`watermark_3s_stamp`."""
+    rows = records.valid_records(lines, KEYED)
+    return stream_ordered_stamps(rows, out_dir, checkpoint, 3000, _stamp_columns, trigger=trigger)
+
+
 KEYED_ROWS_SQL = r"""
 WITH parts AS (
   SELECT seq, string_split(line, ',') AS f FROM keyed_lines

@@ -128,6 +128,38 @@ def stream_ordered_windows(
     return start(rows.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
+def stream_ordered_stamps(
+    rows: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    delay_ms: int,
+    select: Callable[[DataFrame], DataFrame],
+    time_col: str = "time_ms",
+    order_col: str = "seq",
+    trigger: dict | None = None,
+):
+    """Stamp every row with the per-row watermark it met, carried across micro-batches.
+
+    ``select`` turns the stamped batch (the input columns plus
+    ``watermark_ms``) into the output rows, written to ``out_dir/rows``.
+    """
+    base = out_dir.rstrip("/")
+    rows_dir, clock_dir = f"{base}/rows", f"{base}/clock"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        carried = _carried_max(batch, clock_dir, batch_id)
+        stamped = stamp_watermark(batch, time_col, delay_ms, order_col)
+        if carried is not None:
+            floor = F.lit(int(carried) - delay_ms).cast("bigint")
+            stamped = stamped.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), floor))
+        write_batch(select(stamped), rows_dir, batch_id)
+        batch_max = batch.agg(F.max(time_col)).first()[0]
+        if batch_max is not None:
+            write_batch(batch.sparkSession.createDataFrame([(int(batch_max),)], "max_time long"), clock_dir, batch_id)
+
+    return start(rows.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
 def merge_deltas(spark, out_dir: str, keys: list[str], aggregates: list[DeltaAggregate]) -> DataFrame:
     """The current result: every window's deltas merged."""
     deltas = spark.read.parquet(f"{out_dir.rstrip('/')}/deltas")

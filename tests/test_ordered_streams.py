@@ -48,3 +48,14 @@ def test_keyed_streams(spark, sf0001, tmp_path):
     keyed.stream_ascending_sum_3min_exact(stream, str(tmp_path / "s"), str(tmp_path / "ck2")).awaitTermination()
     assert_same_rows(keyed.keyed_counts_so_far(spark, str(tmp_path / "c")).toPandas(), keyed.keyed_count_60s(spark, sf0001).toPandas(), ["key", "window_start"])
     assert_same_rows(keyed.ascending_sums_so_far(spark, str(tmp_path / "s")).toPandas(), keyed.ascending_sum_3min(spark, sf0001).toPandas(), ["key", "window_start"])
+
+
+def test_watermark_stamps_stream(spark, sf0001, tmp_path):
+    schema, parts = _land(spark, sf0001, "keyed_lines", tmp_path)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for start, stop in [(0, 3), (3, len(parts))]:
+        _drop(parts, landing, start, stop)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
+        keyed.stream_watermark_3s_stamp(stream, out, str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(f"{out}/rows").drop("batch_id")
+    assert_same_rows(got.toPandas(), keyed.watermark_3s_stamp(spark, sf0001).toPandas(), ["seq"])
