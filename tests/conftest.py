@@ -78,11 +78,20 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, key: list[str] |
     assert len(got) == len(expected), (len(got), len(expected))
     g, e = _normalise(got), _normalise(expected[list(got.columns)])
     order = key or list(g.columns)
-    g = g.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
-    e = e.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
+    g = _nulls_as_none(g.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True))
+    e = _nulls_as_none(e.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True))
     pd.testing.assert_frame_equal(g, e, check_dtype=False, check_exact=False, rtol=rtol, atol=1e-9)
 
 
+def _nulls_as_none(frame: pd.DataFrame) -> pd.DataFrame:
+    """One null marker on both sides: columns holding nulls become objects with None."""
+    out = frame.copy()
+    for c in out.columns:
+        if out[c].isna().any() and not pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].astype(object).where(out[c].notna(), None)
+    return out
+
+
 def assert_matches_sql(df, sql: str, data_dir: str, tables: list[str], key: list[str] | None = None, rtol: float = 1e-9) -> None:
     """The Spark result ``df`` equals DuckDB's result of ``sql`` over the same tables."""
     expected = duck(data_dir, tables).execute(sql).df()
