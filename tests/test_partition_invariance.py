@@ -42,3 +42,17 @@ def test_chunk_lines_do_not_depend_on_scan_ranges(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(few, many, ["file_index", "byte_offset"])
+
+
+def test_same_result_in_any_session_time_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    out = {}
+    try:
+        for tz in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            daily = spend.user_spend_daily(spark, sf0001).selectExpr("user_id", "cast(day as string) AS day", "purchases")
+            windows = spend.user_spend_10s(spark, sf0001).selectExpr("user_id", "unix_millis(window_start) AS start", "spend")
+            out[tz] = (sorted(map(tuple, daily.collect())), sorted(map(tuple, windows.collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out["America/New_York"] == out["UTC"]
