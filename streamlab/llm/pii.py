@@ -26,7 +26,8 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-PATTERN = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD))
+# All but mail addresses start with a digit or a plus sign, which rules out most places at once.
+NUMBERS = f"(?=[0-9+])(?:{'|'.join((PHONE, ADDRESS, DATE, CARD))})"
 
 # The calendar repeats after 400 years of 146,097 = 189 * 773 days.
 FIRST_DAY, CALENDAR = "1800-01-01", (189, 773)
@@ -125,7 +126,9 @@ def pseudonymised(docs: DataFrame, key: str = DEFAULT_KEY, id_col: str = "doc_id
     Places count code points of the original text, end exclusive.  A null text
     counts as empty.  Rows repeating an id are treated one by one.
     """
-    parts = docs.select(F.col(id_col).alias("id"), pieces(text_or_empty(text_col), PATTERN).alias("parts"))
+    text = text_or_empty(text_col)
+    parts = F.when(text.contains("@"), pieces(text, f"{EMAIL}|{NUMBERS}")).otherwise(pieces(text, NUMBERS))
+    parts = docs.select(F.col(id_col).alias("id"), parts.alias("parts"))
 
     def renamed(part: Column) -> Column:
         new = let(kind_of(part["value"]), lambda kind: pseudonym(part["value"], kind, key))
