@@ -10,13 +10,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC, the range of Spark timestamps.
+# Epoch milliseconds of 0001-01-01 UTC, and the last ones whose microseconds fit a timestamp, less a day for windows.
 MIN_TS_MS = -62_135_596_800_000
-MAX_TS_MS = 253_402_300_799_999
+MAX_TS_MS = (2**63 - 1) // 1000 - 86_400_000
 
 
 def millis_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds (``bigint``) as a ``timestamp``; null outside years 1 to 9999.
+    """Epoch milliseconds (``bigint``) as a ``timestamp``; null before year 1 and after year 294,000.
 
     A time outside that range has no timestamp; it becomes null instead of
     failing the whole job, and such a row lands in no time window.
@@ -26,5 +26,6 @@ def millis_to_ts(ms: Column | str) -> Column:
 
 
 def utc_day(ms: Column | str) -> Column:
-    """The UTC calendar day of epoch milliseconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+    """The UTC calendar day of epoch milliseconds, whatever the session time zone; null where there is none."""
+    possible = _col(ms).between(F.lit(MIN_TS_MS), F.lit(MAX_TS_MS))
+    return F.when(possible, F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int")))

@@ -29,11 +29,14 @@ def hashing_tf(num_buckets: int = NUM_BUCKETS, tokens_col: str = "tokens", out_c
     return HashingTF(inputCol=tokens_col, outputCol=out_col, numFeatures=num_buckets)
 
 
-def vector_rows(df: DataFrame, id_cols: list[str], vector_col: str, value_col: str, cast: str = "double") -> DataFrame:
-    """One row per id and non-zero vector entry: ``bucket`` and ``value_col``."""
-    arr = df.select(*id_cols, vector_to_array(F.col(vector_col)).alias("_a"))
-    rows = arr.select(*id_cols, F.posexplode("_a").alias("bucket", "_v")).where(F.col("_v") != 0)
-    return rows.select(*id_cols, F.col("bucket").cast("int"), F.col("_v").cast(cast).alias(value_col))
+def vector_rows(df: DataFrame, id_cols: list[str], vector_col: str, value_col: str, cast: str = "double", count_col: str = "tf") -> DataFrame:
+    """One row per id and bucket that has a term: ``bucket`` and ``value_col``, which may be 0.
+
+    ``count_col`` is the vector of term counts that says which buckets have terms.
+    """
+    both = F.arrays_zip(vector_to_array(F.col(vector_col)).alias("value"), vector_to_array(F.col(count_col)).alias("n"))
+    rows = df.select(*id_cols, F.posexplode(both).alias("bucket", "_v")).where(F.col("_v.n") != 0)
+    return rows.select(*id_cols, F.col("bucket").cast("int"), F.col("_v.value").cast(cast).alias(value_col))
 
 
 def hashed_term_counts(tokens: DataFrame, id_col: str = "doc_id", num_buckets: int = NUM_BUCKETS) -> DataFrame:

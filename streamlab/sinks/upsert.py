@@ -116,7 +116,8 @@ class HashUpsert:
     ``client_factory`` returns an object with ``hset_many(key, mapping)`` (one
     pipelined round trip per call) and ``close()``.  It is called at most once
     per partition on the executors, so it must be importable there; fields go
-    out in pipelines of at most ``pipeline_size`` entries.
+    out in pipelines of at most ``pipeline_size`` entries.  A null value fails
+    the batch: filter or fill such rows first.
     """
 
     key: str
@@ -139,7 +140,7 @@ class HashUpsert:
             try:
                 for r in rows:
                     if r["value"] is None:
-                        continue
+                        raise ValueError(f"field {r['field']!r} has a null value")
                     mapping[r["field"]] = r["value"]
                     if len(mapping) >= size:
                         client = client or factory()

@@ -12,12 +12,13 @@
   one output row per input row, with the total per key kept in state.
 
 ``foreachBatch`` writers put each micro-batch in its own ``batch_id``
-partition and skip a batch whose partition is already committed, so a batch
+partition and skip a batch whose partition is already there, so a batch
 replayed after a failure is written once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,23 +34,28 @@ from streamlab.streaming.runner import append_parquet, start
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id=<id>`` of ``path`` unless that batch is already committed.
+    """Write ``df`` as partition ``batch_id=<id>`` of ``path`` unless that batch is already there.
 
-    Spark writes the partition's ``_SUCCESS`` marker only after all its files
-    are in place, so a batch replayed after a failure finds the marker and
-    adds nothing; a batch that failed before committing left no visible files.
+    Each attempt writes a folder of its own that readers of ``path`` do not
+    see, then renames it to the partition.  The partition thus appears whole or
+    not at all, and a replayed batch that finds it adds nothing.
     """
-    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+    root = path.rstrip("/")
+    context = df.sparkSession.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id={int(batch_id)}")
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(target):
         return
-    df.write.mode("append").parquet(target)
+    attempt = f"{root}/_attempts/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    if not files.rename(context._jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise OSError(f"could not move {attempt} to {target.toString()}")
 
 
 def path_exists(spark, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def stream_parsed(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from streamlab.operators.heavy_hitters import approx_top_items
 from streamlab.plans import access_log, words
 
 
@@ -31,3 +32,11 @@ def test_approx_top_words(spark, data_root, folder):
 def test_approx_top_referrers(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     _check(access_log.approx_top_referrers(spark, d), access_log.referrer_counts(spark, d), "referrer", "visits")
+
+
+@pytest.mark.parametrize("hot", [0, 3])
+def test_a_long_tail_still_fills_the_ranking(spark, hot):
+    tail = spark.range(200_000).selectExpr("concat('item', id) AS item")
+    items = tail.union(spark.range(hot * 5_000).selectExpr("concat('hot', id % 3) AS item"))
+    got = {r.item: r["count"] for r in approx_top_items(items, "item").collect()}
+    assert len(got) == 5 and sum(n == 5_000 for n in got.values()) == hot

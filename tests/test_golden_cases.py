@@ -139,10 +139,11 @@ def test_quarantine_keeps_line_and_reason(spark, tmp_path):
 
 
 def test_times_outside_the_timestamp_range_do_not_fail(spark):
-    from streamlab.functions.time import millis_to_ts
+    from streamlab.functions.time import millis_to_ts, utc_day
 
-    # Event times made up for the test, one far beyond year 9999.
-    df = spark.createDataFrame([(1, 1_700_000_000_000), (2, 9_000_000_000_000_000_000)], "k int, ms long")
+    # Event times made up for the test: milliseconds, a number no timestamp holds, and microseconds by mistake.
+    df = spark.createDataFrame([(1, 1_700_000_000_000), (2, 9_000_000_000_000_000_000), (3, 1_700_000_000_000_000)], "k int, ms long")
     out = aggregate_windows(with_window(df, millis_to_ts("ms"), "10 seconds"), ["k"], [F.count(F.lit(1)).alias("n")])
-    got = {r.k: r.n for r in out.collect()}
-    assert got == {1: 1}
+    got = {r.k: r.n for r in out.select("k", "n").collect()}
+    assert got == {1: 1, 3: 1}
+    assert df.select(utc_day("ms").isNull().alias("none")).where("none").count() == 1

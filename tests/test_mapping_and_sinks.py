@@ -8,14 +8,14 @@ from streamlab.sinks.tagged import with_tag, write_tagged
 
 def test_counted_map_counts_rows_and_uses_one_resource_per_partition(spark):
     # Profile lines made up for the test.
-    lines = spark.createDataFrame([("小明,20,man,180.2",), ("小红,22,woman,178.4",), ("x",)] * 5, "line string").repartition(3)
+    lines = spark.createDataFrame([("Ines,41,woman,165.5",), ("周舟,33,man,171.0",), ("x",)] * 5, "line string").repartition(3)
 
     def names(batch, prefix):
         return batch.assign(name=prefix + batch.line.str.split(",").str[0])[["name"]]
 
     result, counter = counted_map(lines, names, "name string", setup=lambda: "n:")
     got = sorted(r.name for r in result.collect())
-    assert got == sorted(["n:小明", "n:小红", "n:x"] * 5)
+    assert got == sorted(["n:Ines", "n:周舟", "n:x"] * 5)
     assert counter.value == 15
 
 

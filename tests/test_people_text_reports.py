@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 
 from conftest import assert_matches_sql
@@ -16,17 +19,11 @@ def test_people_match_sql(spark, sf001, name):
 
 def test_hash_values_use_shortest_float_text(spark):
     # Profile lines made up for the test, with seq as arrival order.
-    rows = [
-        (1, "小明,20,man,180.2"),
-        (2, "小兰,19,woman,188.0"),
-        (3, "小明,21,man,180.2"),
-        (4, "小明,22,man,181"),
-        (5, "小明,x,man,190"),
-    ]
+    rows = [(1, "Ines,41,woman,165.5"), (2, "周舟,33,man,171.0"), (3, "Ines,42,woman,165.5"), (4, "Ines,43,woman,166"), (5, "Ines,x,woman,170")]
     lines = spark.createDataFrame(rows, "seq long, line string")
     table = people.hash_entries(people.person_table(lines), "name", people.PERSON_VALUES)
     got = {r.field: r.value for r in table.collect()}
-    assert got == {"小明": "22:man:181.0", "小兰": "19:woman:188.0"}
+    assert got == {"Ines": "43:woman:166.0", "周舟": "33:man:171.0"}
 
 
 def test_names_report_rows_processed(spark, sf0001, tmp_path):
@@ -39,20 +36,40 @@ def test_sentence_tokens_match_sql(spark, sf001):
     assert_matches_sql(sentences.sentence_tokens(spark, sf001), sentences.SENTENCE_TOKENS_SQL, sf001, ["sentences"], ["doc_id"])
 
 
-def test_hash_buckets_follow_murmur3(spark):
-    # Three short sentences made up for the test; buckets are MurmurHash3 x86_32, seed 42, modulo 20.
-    docs = spark.createDataFrame(
-        [(0, 0.0, "Hi I heard about Spark"), (1, 0.0, "I wish Java could use case classes"), (2, 1.0, "Logistic regression models are neat")],
-        "doc_id long, label double, sentence string",
-    )
+def _murmur3(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 (x86, 32 bits) as a signed number, from its published definition."""
+    def rotate(x, r):
+        return (x << r | x >> (32 - r)) & 0xFFFFFFFF
+
+    def mixed(block):
+        return rotate(int.from_bytes(block, "little") * 0xCC9E2D51 & 0xFFFFFFFF, 15) * 0x1B873593 & 0xFFFFFFFF
+
+    h, whole = seed, len(data) // 4 * 4
+    for i in range(0, whole, 4):
+        h = (rotate(h ^ mixed(data[i : i + 4]), 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+    h ^= mixed(data[whole:]) ^ len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        h = (h ^ h >> shift) * factor & 0xFFFFFFFF
+    return h - (h >> 31 << 32)
+
+
+def test_hashed_features_equal_their_definition(spark):
+    # Sentences made up for the test; "lamp" is in all of them, so its bucket weighs 0.
+    texts = ["The lamp by the door flickers", "Nobody paid for a lamp", "lamp"]
+    docs = spark.createDataFrame([(i, 0.0, t) for i, t in enumerate(texts)], "doc_id long, label double, sentence string")
     from streamlab.operators import text
 
-    counts = text.hashed_term_counts(text.tokenize(docs).select("doc_id", "tokens"))
-    first = {r.bucket: r.tf for r in counts.where("doc_id = 0").collect()}
-    assert first == {6: 1, 8: 1, 13: 1, 16: 2}
-    model = text.fit_idf(text.tokenize(docs))
+    tokens = text.tokenize(docs).select("doc_id", "tokens")
+    counts = [Counter(_murmur3(w.encode()) % text.NUM_BUCKETS for w in t.lower().split()) for t in texts]
+    got = text.hashed_term_counts(tokens).collect()
+    assert {(r.doc_id, r.bucket): r.tf for r in got} == {(i, b): n for i, c in enumerate(counts) for b, n in c.items()}
+    model = text.fit_idf(tokens)
     idf = {r.bucket: r.idf for r in text.idf_table(spark, model).collect()}
-    assert abs(idf[8] - 0.6931471805599453) < 1e-12 and abs(idf[6] - 0.28768207245178085) < 1e-12
+    for b in range(text.NUM_BUCKETS):
+        assert abs(idf[b] - math.log(4 / (1 + sum(b in c for c in counts)))) < 1e-12
+    weights = {(r.doc_id, r.bucket): r.w for r in text.vector_rows(text.tfidf_vectors(tokens, model), ["doc_id"], "tfidf", "w").collect()}
+    assert set(weights) == {(i, b) for i, c in enumerate(counts) for b in c}
+    assert weights[2, _murmur3(b"lamp") % text.NUM_BUCKETS] == 0.0
 
 
 def test_tfidf_is_tf_times_idf(spark, sf0001):

@@ -72,3 +72,17 @@ def test_tagged_stream_lands_each_tag_in_its_folder(spark, tmp_path):
     stream_tagged(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     assert (tmp_path / "out" / "tag=main").is_dir()
     assert sorted(r.v for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2]
+
+
+def test_a_replayed_batch_is_written_once(spark, tmp_path):
+    from streamlab.streaming.jobs import write_batch
+
+    out, batch = str(tmp_path / "out"), spark.range(10)
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for batch_id in (0, 0, 1, 0):
+            write_batch(batch, out, batch_id)
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert not list((tmp_path / "out").glob("batch_id=*/_SUCCESS"))
+    assert {r.batch_id: r["count"] for r in spark.read.parquet(out).groupBy("batch_id").count().collect()} == {0: 10, 1: 10}

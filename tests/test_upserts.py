@@ -34,8 +34,8 @@ def _replay(path):
 
 
 # Profile lines made up for the test; seq is the arrival order.
-FIRST = [(0, "小明,20,man,180.2"), (1, "小红,22,woman,178.4"), (2, "小黑,18,man,192.9"), (3, "小兰,19,woman,188.0"), (4, "小爱,30,woman,177.3")]
-SECOND = [(5, "小明,21,man,180.2"), (6, "小明,22,man,181.0")]
+FIRST = [(0, "Ines,41,woman,165.5"), (1, "周舟,33,man,171.0"), (2, "Tariq,27,man,184.6"), (3, "Olga,58,woman,159.3"), (4, "林溪,36,woman,168.8")]
+SECOND = [(5, "Ines,42,woman,165.5"), (6, "Ines,43,woman,166.0")]
 
 
 def test_hash_upsert_last_write_wins_and_replays_are_noops(spark, tmp_path):
@@ -46,7 +46,7 @@ def test_hash_upsert_last_write_wins_and_replays_are_noops(spark, tmp_path):
         writer(batch, batch_id)
     store = _replay(path)["person_message"]
     assert len(store) == 5
-    assert store["小明"] == "22:man:181.0" and store["小兰"] == "19:woman:188.0"
+    assert store["Ines"] == "43:woman:166.0" and store["Olga"] == "58:woman:159.3"
 
 
 def test_hash_upsert_stream(spark, tmp_path):
@@ -57,7 +57,7 @@ def test_hash_upsert_stream(spark, tmp_path):
     stream = spark.readStream.schema("seq long, line string").parquet(str(src))
     q = people.stream_person_upserts(stream, writer, str(tmp_path / "ck"))
     q.awaitTermination()
-    assert _replay(path)["person_message"]["小明"] == "22:man:181.0"
+    assert _replay(path)["person_message"]["Ines"] == "43:woman:166.0"
 
 
 def test_sql_merge_statement():
@@ -80,6 +80,6 @@ def test_hash_upsert_small_pipelines(spark, tmp_path):
     writer = HashUpsert("person_message", "name", people.PERSON_VALUES, lambda: FileHashClient(path), pipeline_size=2)
     writer(people.person_rows(spark.createDataFrame(FIRST + SECOND, "seq long, line string")), 0)
     store = _replay(path)["person_message"]
-    assert len(store) == 5 and store["小明"] == "22:man:181.0"
+    assert len(store) == 5 and store["Ines"] == "43:woman:166.0"
     with open(path, encoding="utf-8") as fh:
         assert all(len(json.loads(line)["mapping"]) <= 2 for line in fh)
