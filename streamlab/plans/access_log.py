@@ -12,17 +12,23 @@ referrers starting with ``"http`` count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlab.operators.aggregates import count_by_key, top_k, top_k_per_group
 from streamlab.operators.heavy_hitters import approx_top_items
+from streamlab.session import new_run_dir
 from streamlab.sources.tables import read_table
 
 REFERRER_INDEX = 10
 TIME_INDEX = 3
 # A request time piece: '[dd/Mon/yyyy:HH:MM:SS'.
 TIME_PIECE = r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A whole line: client, day, status and bytes are kept.
+REQUEST = (
+    r"^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}):(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4}\] "
+    r"""\"[^"]*" ([0-9]{3}) ([0-9]+|-) "[^"]*" "[^"]*"\z"""
+)
 
 
 def referrer_lines(log: DataFrame, with_day: bool = False) -> DataFrame:
@@ -42,6 +48,31 @@ def referrer_lines(log: DataFrame, with_day: bool = False) -> DataFrame:
     return kept.select("referrer", day.alias("day")).where(F.col("day").isNotNull())
 
 
+def read_requests(log: DataFrame) -> DataFrame:
+    """``file_name, line`` and, of lines in the full combined format only, ``day``, ``client``, ``status`` and ``bytes``."""
+    def part(k: int) -> Column:
+        return F.regexp_extract("line", REQUEST, k)
+
+    size = F.when(part(4) == "-", F.lit(0).cast("long")).otherwise(part(4).try_cast("long"))
+    read = log.select("file_name", "line", F.try_to_date(part(2), "dd/MMM/yyyy").alias("day"), part(1).alias("client"), part(3).alias("status"), size.alias("bytes"))
+    return read.withColumn("day", F.when(F.col("line").rlike(REQUEST) & F.col("bytes").isNotNull(), F.col("day")))
+
+
+def daily_site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, distinct clients, errors and bytes sent per day as written in the log.
+
+    Lines that cannot be read go to the table ``unreadable`` in a folder of their own run.
+    """
+    requests = read_requests(read_table(spark, data_dir, "access_log"))
+    requests.where("day is null").select("file_name", "line").write.parquet(f"{new_run_dir(spark, 'site-traffic')}/unreadable")
+    return requests.where("day is not null").groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.countDistinct("client").alias("clients"),
+        F.count_if(F.col("status") >= "400").alias("errors"),
+        F.sum("bytes").alias("bytes_sent"),
+    )
+
+
 def referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per referrer over the whole log."""
     return count_by_key(referrer_lines(read_table(spark, data_dir, "access_log")), ["referrer"], "visits")
@@ -93,3 +124,14 @@ FROM (
 )
 WHERE rank <= 5
 """
+
+DAILY_SITE_TRAFFIC_SQL = r"""
+WITH parts AS (
+  SELECT regexp_extract(line, '^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}):([0-9:]{8}) [+-][0-9]{4}\] "[^"]*" ([0-9]{3}) ([0-9]+|-) "[^"]*" "[^"]*"$',
+                        ['client', 'day', 'clock', 'status', 'size']) AS p
+  FROM access_log
+)
+SELECT CAST(try_strptime(p.day, '%d/%b/%Y') AS DATE) AS day, count(*) AS requests, count(DISTINCT p.client) AS clients,
+       count(*) FILTER (p.status >= '400') AS errors, CAST(sum(CASE WHEN p.size = '-' THEN 0 ELSE CAST(p.size AS BIGINT) END) AS BIGINT) AS bytes_sent
+FROM parts WHERE try_strptime(p.day || ' ' || p.clock, '%d/%b/%Y %H:%M:%S') IS NOT NULL GROUP BY 1
+"""

@@ -6,6 +6,7 @@
   can save it (:func:`save_idf`); :func:`weight_documents` weights new
   documents with the saved weights.
 * :func:`tfidf_features` weights every document's buckets.
+* :func:`sentence_keywords` ranks each sentence's own terms.
 * :func:`tfidf_label_classifier` learns the label from the weights with a
   logistic regression and predicts a label for every sentence; with a model
   path it saves the model, which :func:`score_sentences` applies to new ones.
@@ -20,7 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlab.functions.tokens import nonempty
 from streamlab.operators import text
+from streamlab.operators.aggregates import top_k_per_group
 from streamlab.sources.tables import read_table
 
 
@@ -65,6 +68,22 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.vector_rows(vectors, ["doc_id", "label"], "tfidf", "weight")
 
 
+def sentence_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five terms of each sentence with the largest TF-IDF weight over the real vocabulary.
+
+    Terms are counted per sentence before they meet the table of document
+    frequencies, which has one row per term.  Weights equal to 9 decimals
+    rank by term.
+    """
+    docs = sentence_docs(spark, data_dir)
+    counts = docs.select("doc_id", F.explode(nonempty("tokens")).alias("term")).groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    sentences_with = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    weight = F.col("tf") * F.log((F.lit(docs.count()) + 1) / (F.col("df") + 1))
+    weighted = counts.join(sentences_with, "term").select("doc_id", "term", weight.alias("weight"))
+    ranked = top_k_per_group(weighted, ["doc_id"], [F.desc(F.round("weight", 9)), F.asc("term")], 5)
+    return ranked.select("doc_id", F.col("rank").cast("int").alias("rank"), "term", "weight")
+
+
 def label_pipeline(max_iter: int = 100) -> Pipeline:
     """Hashed counts, IDF weights and a logistic regression on them."""
     return Pipeline(
@@ -134,3 +153,12 @@ toks AS (
 """
 
 SENTENCE_TOKENS_SQL = _TOKENS_SQL + "SELECT doc_id, tokens FROM toks"
+
+SENTENCE_KEYWORDS_SQL = r"""
+WITH docs AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(sentence), '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS terms FROM sentences WHERE sentence IS NOT NULL),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest(terms) AS term FROM docs) GROUP BY ALL),
+frequency AS (SELECT term, count(*) AS df FROM counts GROUP BY term),
+weighted AS (SELECT doc_id, term, tf * ln(((SELECT count(*) FROM docs) + 1) / (df + 1)) AS weight FROM counts JOIN frequency USING (term))
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, term) AS INTEGER) AS rank, term, weight
+FROM weighted QUALIFY rank <= 5
+"""

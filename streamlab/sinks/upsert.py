@@ -2,16 +2,16 @@
 
 Each micro-batch is first reduced to one row per key, the one with the
 largest arrival sequence (``max_by`` with a partial aggregate, so a hot key
-costs one row per task before the shuffle).  Writing that reduced batch is
-then idempotent: replaying a batch writes the same values again, and a later
-batch always carries larger sequence numbers, so the last arrival wins.
+costs one row per task before the shuffle).  The store keeps each row's
+sequence and takes only newer rows, so the last arrival wins even if an older
+batch is replayed or lands late.
 
-Two stores are supported:
+Two remote stores are supported (``keyed_table`` has one on shared storage):
 
 * a SQL table over JDBC: the batch is written in parallel to a staging table,
   then one ``MERGE`` statement updates or inserts by key in a transaction;
-* a key-value hash (``HSET key field value``): every partition opens one
-  client and sends its fields in a pipeline.
+* a key-value hash: every partition opens one client and sends its fields in
+  bulk; a second hash, ``<key>:seq``, holds their sequences.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ def latest_per_key(df: DataFrame, keys: list[str], seq_col: str, value_cols: lis
 class JdbcUpsert:
     """``foreachBatch`` writer: update-or-insert rows of a batch into ``table`` by ``keys``.
 
+    ``table`` has ``columns`` and ``seq_col``; a row is updated only by a newer one.
     The staging table is replaced by each batch with a parallel JDBC write;
     the ``MERGE`` runs on the Spark driver through the JVM's JDBC driver
     manager, so one statement per batch crosses the network, not one per row.
@@ -50,21 +51,23 @@ class JdbcUpsert:
         """The statement that applies the staging table: standard ``MERGE``, or the
         ``mysql`` / ``postgresql`` upsert forms when the URL names those databases."""
         staging = self.table + self.staging_suffix
-        cols = ", ".join(self.columns)
-        values = [c for c in self.columns if c not in self.keys]
+        seq, columns = self.seq_col, [*self.columns, self.seq_col]
+        cols = ", ".join(columns)
+        values = [c for c in columns if c not in self.keys]
         if self.dialect == "mysql":
-            sets = ", ".join(f"{c} = VALUES({c})" for c in values)
+            # Assignments run from left to right, so the sequence is compared before it changes.
+            sets = ", ".join(f"{c} = IF(VALUES({seq}) > {self.table}.{seq}, VALUES({c}), {self.table}.{c})" for c in values)
             return f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging} ON DUPLICATE KEY UPDATE {sets}"
         if self.dialect == "postgresql":
             sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in values)
             keys = ", ".join(self.keys)
-            return f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging} ON CONFLICT ({keys}) DO UPDATE SET {sets}"
+            return f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging} ON CONFLICT ({keys}) DO UPDATE SET {sets} WHERE EXCLUDED.{seq} > {self.table}.{seq}"
         on = " AND ".join(f"t.{k} = s.{k}" for k in self.keys)
         sets = ", ".join(f"{c} = s.{c}" for c in values)
-        vals = ", ".join(f"s.{c}" for c in self.columns)
+        vals = ", ".join(f"s.{c}" for c in columns)
         return (
             f"MERGE INTO {self.table} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
+            f"WHEN MATCHED AND s.{seq} > t.{seq} THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
         )
 
@@ -77,7 +80,7 @@ class JdbcUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         values = [c for c in self.columns if c not in self.keys]
-        reduced = latest_per_key(batch, self.keys, self.seq_col, values)
+        reduced = latest_per_key(batch, self.keys, self.seq_col, [*values, self.seq_col])
         props = dict(self.properties or {})
         reduced.write.mode("overwrite").option("truncate", "true").jdbc(self.url, self.table + self.staging_suffix, properties=props)
         jvm = batch.sparkSession.sparkContext._jvm
@@ -95,8 +98,8 @@ class JdbcUpsert:
             conn.close()
 
 
-def hash_entries(df: DataFrame, field_col: str, value_cols: list[str], sep: str = ":") -> DataFrame:
-    """``field`` and ``value``: the value columns as text joined by ``sep``.
+def hash_entries(df: DataFrame, field_col: str, value_cols: list[str], sep: str = ":", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``field`` and ``value``: the value columns as text joined by ``sep``; then the columns ``keep``.
 
     Uses ``concat`` rather than ``concat_ws`` so that a null value yields a
     null entry instead of silently shifting the fields.
@@ -106,17 +109,18 @@ def hash_entries(df: DataFrame, field_col: str, value_cols: list[str], sep: str
         if i:
             parts.append(F.lit(sep))
         parts.append(F.col(c).cast("string"))
-    return df.select(F.col(field_col).alias("field"), F.concat(*parts).alias("value"))
+    return df.select(F.col(field_col).alias("field"), F.concat(*parts).alias("value"), *keep)
 
 
 @dataclass
 class HashUpsert:
-    """``foreachBatch`` writer: ``HSET key field value`` for the latest value of every field.
+    """``foreachBatch`` writer: sets every field of the hash ``key`` to its latest value.
 
-    ``client_factory`` returns an object with ``hset_many(key, mapping)`` (one
-    pipelined round trip per call) and ``close()``.  It is called at most once
+    ``client_factory`` returns an object with ``set_newer(key, entries)``, which
+    takes ``field: (value, seq)`` and leaves fields with a sequence as large
+    alone (one round trip per call), and ``close()``.  It is called at most once
     per partition on the executors, so it must be importable there; fields go
-    out in pipelines of at most ``pipeline_size`` entries.  A null value fails
+    out in calls of at most ``pipeline_size`` entries.  A null value fails
     the batch: filter or fill such rows first.
     """
 
@@ -128,27 +132,27 @@ class HashUpsert:
     pipeline_size: int = 10_000
 
     def entries(self, batch: DataFrame) -> DataFrame:
-        latest = latest_per_key(batch, [self.field_col], self.seq_col, self.value_cols)
-        return hash_entries(latest, self.field_col, self.value_cols)
+        latest = latest_per_key(batch, [self.field_col], self.seq_col, [*self.value_cols, self.seq_col])
+        return hash_entries(latest, self.field_col, self.value_cols, keep=(self.seq_col,))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key, factory, size = self.key, self.client_factory, self.pipeline_size
+        key, factory, size, seq = self.key, self.client_factory, self.pipeline_size, self.seq_col
 
         def send(rows: Iterable) -> None:
             client = None
-            mapping: dict = {}
+            entries: dict = {}
             try:
                 for r in rows:
                     if r["value"] is None:
                         raise ValueError(f"field {r['field']!r} has a null value")
-                    mapping[r["field"]] = r["value"]
-                    if len(mapping) >= size:
+                    entries[r["field"]] = r["value"], r[seq]
+                    if len(entries) >= size:
                         client = client or factory()
-                        client.hset_many(key, mapping)
-                        mapping = {}
-                if mapping:
+                        client.set_newer(key, entries)
+                        entries = {}
+                if entries:
                     client = client or factory()
-                    client.hset_many(key, mapping)
+                    client.set_newer(key, entries)
             finally:
                 if client is not None:
                     client.close()
@@ -157,7 +161,18 @@ class HashUpsert:
 
 
 class RedisHashClient:
-    """``hset_many`` over a redis-py connection, when that package is installed."""
+    """``set_newer`` over a redis-py connection, when that package is installed."""
+
+    # Runs in the server, so no other writer comes between comparing and setting.  Sequences are exact up to 2**53.
+    SET_NEWER = """
+    for i = 1, #ARGV, 3 do
+        local known = redis.call('HGET', KEYS[2], ARGV[i])
+        if not known or tonumber(ARGV[i + 2]) > tonumber(known) then
+            redis.call('HSET', KEYS[1], ARGV[i], ARGV[i + 1])
+            redis.call('HSET', KEYS[2], ARGV[i], ARGV[i + 2])
+        end
+    end
+    """
 
     def __init__(self, **connection):
         try:
@@ -166,10 +181,9 @@ class RedisHashClient:
             raise RuntimeError("the redis package is needed for RedisHashClient") from exc
         self._conn = redis.Redis(**connection)
 
-    def hset_many(self, key: str, mapping: dict) -> None:
-        pipe = self._conn.pipeline(transaction=False)
-        pipe.hset(key, mapping=mapping)
-        pipe.execute()
+    def set_newer(self, key: str, entries: dict[str, tuple[str, int]]) -> None:
+        flat = [part for field, (value, seq) in entries.items() for part in (field, value, seq)]
+        self._conn.eval(self.SET_NEWER, 2, key, f"{key}:seq", *flat)
 
     def close(self) -> None:
         self._conn.close()

@@ -62,7 +62,7 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     for c in out.columns:
         s = out[c]
         if pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) is not None else s
+            out[c] = (s.dt.tz_localize(None) if getattr(s.dt, "tz", None) is not None else s).astype("datetime64[us]")
         elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "isoformat"):
             out[c] = pd.to_datetime(s)
         elif s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], (list, tuple)) or (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
-from streamlab.plans import access_log, keyed, pairs, requests, tracking, words
+from streamlab.plans import access_log, keyed, pairs, people, requests, sentences, sessions, tracking, words
 
 CASES = [
     (requests, "request_line_parse", ["request_lines"], ["seq"]),
@@ -29,6 +29,11 @@ CASES = [
     (access_log, "referrer_counts", ["access_log"], ["referrer"]),
     (access_log, "top5_referrers", ["access_log"], ["referrer"]),
     (access_log, "daily_top5_referrers", ["access_log"], ["day", "rank"]),
+    (access_log, "daily_site_traffic", ["access_log"], ["day"]),
+    (people, "person_history", ["person_lines"], ["name", "version"]),
+    (sentences, "sentence_keywords", ["sentences"], ["doc_id", "rank"]),
+    (sessions, "user_spend_sessions", ["spend_lines"], ["user_id", "first_time_ms"]),
+    (sessions, "purchases_once", ["spend_lines"], ["seq"]),
 ]
 
 

@@ -10,26 +10,29 @@ from streamlab.sinks.upsert import HashUpsert, JdbcUpsert
 
 
 class FileHashClient:
-    """A stand-in key-value store that appends each HSET call to a JSON-lines file."""
+    """A stand-in key-value store that appends each call to a JSON-lines file."""
 
     def __init__(self, path):
         self.path = path
 
-    def hset_many(self, key, mapping):
+    def set_newer(self, key, entries):
         with open(self.path, "a", encoding="utf-8") as fh:
-            fh.write(json.dumps({"key": key, "mapping": mapping}) + "\n")
+            fh.write(json.dumps({"key": key, "entries": entries}) + "\n")
 
     def close(self):
         return None
 
 
 def _replay(path):
-    store = {}
+    store, newest = {}, {}
     if os.path.exists(path):
         with open(path, encoding="utf-8") as fh:
             for line in fh:
                 rec = json.loads(line)
-                store.setdefault(rec["key"], {}).update(rec["mapping"])
+                for field, (value, seq) in rec["entries"].items():
+                    if seq > newest.get((rec["key"], field), -1):
+                        newest[rec["key"], field] = seq
+                        store.setdefault(rec["key"], {})[field] = value
     return store
 
 
@@ -41,7 +44,7 @@ SECOND = [(5, "Ines,42,woman,165.5"), (6, "Ines,43,woman,166.0")]
 def test_hash_upsert_last_write_wins_and_replays_are_noops(spark, tmp_path):
     path = str(tmp_path / "hash.jsonl")
     writer = HashUpsert("person_message", "name", people.PERSON_VALUES, lambda: FileHashClient(path))
-    for batch_id, rows in enumerate([FIRST, SECOND, SECOND]):
+    for batch_id, rows in enumerate([FIRST, SECOND, SECOND, FIRST]):
         batch = people.person_rows(spark.createDataFrame(rows, "seq long, line string"))
         writer(batch, batch_id)
     store = _replay(path)["person_message"]
@@ -64,15 +67,25 @@ def test_sql_merge_statement():
     sink = JdbcUpsert("jdbc:none", "person_message", ["name"], ["name", "age", "gender", "height"])
     sql = sink.merge_sql()
     assert sql.startswith("MERGE INTO person_message t USING person_message_staging s ON t.name = s.name")
-    assert "UPDATE SET age = s.age, gender = s.gender, height = s.height" in sql
+    assert "WHEN MATCHED AND s.seq > t.seq THEN UPDATE SET age = s.age, gender = s.gender, height = s.height, seq = s.seq" in sql
 
 
 def test_upsert_statement_per_database():
     cols = ["name", "age", "gender", "height"]
     mysql = JdbcUpsert("jdbc:mysql://db/app", "person_message", ["name"], cols).merge_sql()
-    assert mysql.endswith("ON DUPLICATE KEY UPDATE age = VALUES(age), gender = VALUES(gender), height = VALUES(height)")
+    assert "ON DUPLICATE KEY UPDATE age = IF(VALUES(seq) > person_message.seq, VALUES(age), person_message.age)" in mysql
+    assert mysql.endswith("seq = IF(VALUES(seq) > person_message.seq, VALUES(seq), person_message.seq)")
     pg = JdbcUpsert("jdbc:postgresql://db/app", "person_message", ["name"], cols).merge_sql()
     assert "ON CONFLICT (name) DO UPDATE SET age = EXCLUDED.age" in pg
+    assert pg.endswith("WHERE EXCLUDED.seq > person_message.seq")
+
+
+def test_keyed_table_ignores_older_batches(spark, tmp_path):
+    store = people.person_store(str(tmp_path))
+    for batch_id, rows in enumerate([SECOND, FIRST, SECOND, FIRST]):
+        store(people.person_rows(spark.createDataFrame(rows, "seq long, line string")), batch_id)
+    got = {r.name: r.age for r in store.rows(spark).collect()}
+    assert got == {"Ines": 43, "周舟": 33, "Tariq": 27, "Olga": 58, "林溪": 36}
 
 
 def test_hash_upsert_small_pipelines(spark, tmp_path):
@@ -82,4 +95,4 @@ def test_hash_upsert_small_pipelines(spark, tmp_path):
     store = _replay(path)["person_message"]
     assert len(store) == 5 and store["Ines"] == "43:woman:166.0"
     with open(path, encoding="utf-8") as fh:
-        assert all(len(json.loads(line)["mapping"]) <= 2 for line in fh)
+        assert all(len(json.loads(line)["entries"]) <= 2 for line in fh)
