@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlab.plans import access_log, keyed, pairs, people, reports, requests, sentences, spend, tailing, tracking, words
+from streamlab.plans import access_log, keyed, pairs, people, reports, requests, sentences, sessions, spend, tailing, tracking, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
         words.hot_words_5s, access_log.referrer_counts, access_log.top5_referrers, access_log.daily_top5_referrers,
         access_log.approx_top_referrers, sentences.sentence_tokens, sentences.hashed_term_counts,
         sentences.idf_weights, sentences.tfidf_features, sentences.tfidf_label_classifier, tailing.tail_offsets,
-        tailing.lines_from_chunks,
+        tailing.lines_from_chunks, sessions.user_spend_sessions, sessions.purchases_once, people.person_history,
+        access_log.daily_site_traffic, sentences.sentence_keywords,
     ]
 }
