@@ -25,8 +25,14 @@ ROW = "_corpus_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``ROW`` tells rows apart whose ids repeat or are null; it follows from the place in the stored files."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """The documents with ``ROW``, which tells rows apart whose ids repeat or are null.
+
+    They are stored with their numbers: another scan of the same files may be
+    split otherwise and would number the rows anew.
+    """
+    path = f"{new_run_dir(docs.sparkSession, 'numbered')}/rows"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamlab.llm import exact_dedup, license_scan, line_dedup, mixing, pii, secret_scan, simhash
 
 SCHEMA = "doc_id long, text string, source string, line string, id long, n_chars int"
@@ -154,3 +155,29 @@ def test_mixing_meets_its_targets(spark):
     assert len(got) == 3001 and got["copies"].between(0, 2).all()
     for _, part in got.groupby("source", dropna=False):
         assert abs((part["copies"] * part["size"]).sum() / part["target"].iloc[0] - 1) < 0.02
+
+
+@pytest.mark.parametrize("stage, operator", [("drop_near_duplicates", "near_duplicates"), ("mix_sources", "with_copies")])
+def test_stages_keep_the_right_rows_when_files_are_split_otherwise(spark, tmp_path, monkeypatch, stage, operator):
+    # Every second text is a copy of the one before it.
+    words = [" ".join(random.Random(i // 2).choices("abcdefghijklmnopqrstuvwxyz", k=40)) for i in range(64)]
+    frame(spark, list(enumerate(words))).repartition(16, "doc_id").write.parquet(str(tmp_path / "docs"))
+    split = "spark.sql.files.openCostInBytes"
+    found = {}
+
+    def resplit(*args, **kwargs):
+        found["rows"] = original(*args, **kwargs).localCheckpoint()
+        spark.conf.set(split, "1")
+        return found["rows"]
+
+    original = getattr(corpus_pipeline, operator)
+    monkeypatch.setattr(corpus_pipeline, operator, resplit)
+    spark.conf.set(split, str(1 << 30))
+    try:
+        got = [r.text for r in getattr(corpus_pipeline, stage)(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()]
+    finally:
+        spark.conf.unset(split)
+    if stage == "drop_near_duplicates":
+        assert sorted(got) == sorted(set(words))
+    else:
+        assert len(got) == found["rows"].agg(F.sum("copies")).first()[0]
