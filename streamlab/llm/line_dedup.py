@@ -1,5 +1,9 @@
 """Remove lines that repeat across documents, also with one character changed.
 
+A line goes only if it equals a line that stays or is one edit from it, so
+lines that a chain of edits connects are not taken for one.  Numerals tell
+lines apart: a changed digit is another reading or date, not a typing variant.
+
 Lines within one edit of each other are found by a segment-partition join: of
 a line cut into two segments, one edit leaves a segment whole.  Every line
 indexes its two segments and probes the places where a partner of its own or
@@ -18,6 +22,7 @@ Only digests are shuffled to find repeats; texts follow for lines that met.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -26,7 +31,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlab.llm.common import checkpointed, documents, text_or_empty
-from streamlab.llm.components import components
 from streamlab.llm.spans import let
 
 # Shorter lines repeat by chance and stay.
@@ -35,6 +39,8 @@ CROWDED = 64
 # Lines whose text a task remembers to have sent already.
 REMEMBERED = 200_000
 BLANK = "\0"
+# Rounds that keep the first line of the corpus among near ones; later rounds go by a hash, which ends long chains soon.
+ORDERED_ROUNDS = 4
 
 
 def within_band(a: str, b: str, limit: int) -> bool:
@@ -76,6 +82,10 @@ def digest(text: str, seed: int = 0) -> bytes:
     return xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"), seed)
 
 
+def numerals(line: str) -> str:
+    return "".join(filter(str.isnumeric, line))
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """A digest of id and text; rows that repeat both are one document."""
     return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col(id_col).cast("string"), F.lit("-")), text_or_empty(text_col)).cast("binary")))
@@ -89,10 +99,13 @@ def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
 def segment_keys(line: str) -> Iterator[tuple[int, bool]]:
     """Hashes under which a line is found (True) and seeks partners of its own length or one character more (False).
 
-    The first segment has half the characters, rounded down.
+    The first segment has half the characters, rounded down.  Lines with other numerals have other keys.
     """
+    numbers = numerals(line)
+
     def key(length: int, side: int, segment: str) -> int:
-        return xxhash.xxh3_64_intdigest(segment.encode("utf-8", "surrogatepass"), (2 * length + side) & 0xFFFFFFFF) - (1 << 63)
+        found = f"{numbers}{BLANK}{segment}".encode("utf-8", "surrogatepass")
+        return xxhash.xxh3_64_intdigest(found, (2 * length + side) & 0xFFFFFFFF) - (1 << 63)
 
     n = len(line)
     half = n // 2
@@ -146,21 +159,30 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b, text, other = batch.columns
-        near = pa.array([within_band(x, y, 1) for x, y in zip(text.to_pylist(), other.to_pylist())], pa.bool_())
+        texts = zip(text.to_pylist(), other.to_pylist())
+        near = pa.array([numerals(x) == numerals(y) and within_band(x, y, 1) for x, y in texts], pa.bool_())
         yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(near)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digests of each line as it is, with one character left out, and with one blanked (those meet only each other)."""
+    """Digests of each line as it is, with one character left out, and with one blanked (those meet only each other).
+
+    All include the numerals of the whole line, so only lines with the same ones meet.
+    """
     for batch in batches:
         for line, text in zip(*(c.to_pylist() for c in batch.columns)):
-            points = {digest(text[:i] + text[i + 1 :]): "shorter" for i in range(len(text))} | {digest(text): "whole"}
-            points |= {digest(text[:i] + BLANK + text[i + 1 :], 1): "blanked" for i in range(len(text))}
+            start = numerals(text) + BLANK
+            points = {digest(start + text[:i] + text[i + 1 :]): "shorter" for i in range(len(text))} | {digest(start + text): "whole"}
+            points |= {digest(start + text[:i] + BLANK + text[i + 1 :], 1): "blanked" for i in range(len(text))}
             yield _batch([(line, *p) for p in points.items()], {"line": pa.binary(), "point": pa.binary(), "form": pa.string()})
 
 
 def near_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Links ``a, b`` between digests of distinct lines one edit apart; they connect all lines that such edits connect."""
+    """Links ``a, b, clique`` between digests of distinct lines one edit apart.
+
+    Every such pair is linked, or has a common ``clique``: all lines linked
+    under one are one edit from each other.
+    """
     texts = docs.select(text_or_empty(text_col))
     keys = texts.mapInArrow(_key_batches, "key long, own boolean, line binary").distinct()
     met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("any")).where("n > 1 and any").select("key", "n")
@@ -181,28 +203,54 @@ def near_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     known = checkpointed(known)
     other = known.select(F.col("line").alias("b"), F.col("text").alias("other"))
     near = pairs.join(known.withColumnRenamed("line", "a"), "a").join(other, "b").select("a", "b", "text", "other")
-    near = near.mapInArrow(_verified, "a binary, b binary")
+    near = near.mapInArrow(_verified, "a binary, b binary").withColumn("clique", F.lit(None).cast("binary"))
 
     points = known.join(crowd, "line", "left_semi").select("line", "text").mapInArrow(_variants, "line binary, point binary, form string")
     # All that meet at a blanked entry are one change apart; at others only the line that is the entry is near the rest.
     centre = F.min(F.when(F.col("form") != "shorter", F.col("line"))).alias("b")
     stars = points.join(points.groupBy("point").agg(centre), "point").where("b is not null and line != b")
-    return near.union(stars.select("line", "b")).distinct()
+    return near.union(stars.select("line", "b", F.when(F.col("form") == "blanked", F.col("point")))).distinct()
+
+
+def standing_lines(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line, kept`` for each line that goes: it is one edit from ``kept``, which stays.
+
+    ``links`` are those of :func:`near_lines`, ``lines`` has ``line`` and
+    ``first``, its first place.  In each round, a line that comes first in all
+    its groups (pairs and cliques) stays, and the others of these groups go.
+    """
+    group = F.coalesce("clique", F.concat("a", "b"))
+    members = links.select(group.alias("group"), F.explode(F.array("a", "b")).alias("line")).distinct()
+    left = checkpointed(members.join(lines.select("line", "first"), "line"))
+    gone, turn = [], 0
+    while not left.isEmpty():
+        rank = F.col("first") if turn < ORDERED_ROUNDS else F.xxhash64(F.lit(turn), "line")
+        ranked = left.withColumn("rank", F.struct(rank.alias("by"), "line"))
+        ranked = ranked.join(ranked.groupBy("group").agg(F.min("rank").alias("least")), "group")
+        stays = ranked.groupBy("line").agg(F.min(F.col("line") == F.col("least.line")).alias("stays")).where("stays").select("line")
+        stays = checkpointed(stays)
+        groups = left.join(stays, "line").select("group", F.col("line").alias("kept"))
+        goes = checkpointed(left.join(groups, "group").where("line != kept").groupBy("line").agg(F.min("kept").alias("kept")))
+        gone.append(goes)
+        settled = stays.union(goes.select("line"))
+        left, turn = checkpointed(left.join(settled, "line", "left_anti")), turn + 1
+    return reduce(DataFrame.union, gone, lines.select("line", F.col("line").alias("kept")).limit(0))
 
 
 def repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc, dropped, kept_in`` for each document with repeated lines.
 
     ``doc`` is its :func:`document_key`, ``dropped`` has the places of lines
-    that stand earlier in the corpus, by id and place (a null id comes first),
-    and ``kept_in`` the ids of the documents where those first copies stay.
+    that stay elsewhere, and ``kept_in`` the ids of the documents where they
+    do.  Of equal lines the first one stays, by id and place (a null id comes
+    first); of near ones too, but for long chains of them.
     """
     rows = checkpointed(line_rows(docs, id_col, text_col))
     lines = rows.groupBy("line").agg(F.min(F.struct("id", "doc", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    roots = components(near_lines(docs, text_col)).withColumnRenamed("node", "line")
-    lines = checkpointed(lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line")))
-    firsts = lines.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    repeated = lines.select("line", "root").join(firsts, "root").select("line", "first")
+    lines = checkpointed(lines)
+    gone = standing_lines(near_lines(docs, text_col), lines)
+    near = gone.join(lines.select(F.col("line").alias("kept"), "first"), "kept").select("line", "first")
+    repeated = lines.where("n > 1").join(gone, "line", "left_anti").select("line", "first").union(near)
     again = rows.join(repeated, "line").where((F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place")))
     return again.groupBy("doc").agg(F.collect_set("place").alias("dropped"), F.collect_set("first.id").alias("kept_in"))
 

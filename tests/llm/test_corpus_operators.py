@@ -70,6 +70,25 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_numbered_lines_stay(spark):
+    lines = [f"Reading {i:03d} of sensor A at noon" for i in range(300)]
+    got = line_dedup.without_repeated_lines(frame(spark, [(1, "\n".join(lines[:150])), (2, "\n".join(lines[150:]))])).collect()
+    assert sorted(x for r in got for x in r.text.split("\n")) == lines
+
+
+@pytest.mark.parametrize("crowded", [64, 2])
+def test_lines_go_only_if_one_edit_from_a_line_that_stays(spark, monkeypatch, crowded):
+    monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+    # Each line is one edit from the next: a chain, with a crowd of variants of its first line.
+    start = "one two three four five six seven eight"
+    lines = ["x" * i + start[i:] for i in range(19)] + [start[:-1] + c for c in "abcdefg"]
+    docs = frame(spark, list(enumerate(dict.fromkeys(lines))))
+    stay = {r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    for line in filter(line_dedup.eligible, lines):
+        near = [x for x in stay if x != line and edits(x, line) == 1]
+        assert (line in stay) != bool(near), line
+
+
 def test_exact_duplicates_keep_the_largest_id(spark):
     docs = frame(spark, [(1, "A b"), (2, "a B"), (3, "É"), (4, "é"), (5, None), (6, ""), (6, "")])
     got = {(r.id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.duplicate_groups(docs).collect()}
