@@ -21,6 +21,7 @@ Only digests are shuffled to find repeats; texts follow for lines that met.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from os.path import commonprefix
@@ -35,6 +36,9 @@ from streamlab.llm.spans import let
 
 # Shorter lines repeat by chance and stay.
 MIN_WORDS, MIN_CHARS = 5, 20
+# Scripts without spaces between words: Thai, Lao, Tibetan, Burmese and Khmer letters, and Chinese and Japanese characters.
+LETTERS = re.compile("[\u0e00-\u109f\u1780-\u17ff]")
+CHARACTERS = re.compile("[\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9d\U00020000-\U0003ffff]")
 CROWDED = 64
 # Lines whose text a task remembers to have sent already.
 REMEMBERED = 200_000
@@ -75,7 +79,13 @@ def within_band(a: str, b: str, limit: int) -> bool:
 
 
 def eligible(line: str) -> bool:
-    return len(line) >= MIN_CHARS and len(line.split(None, MIN_WORDS - 1)) == MIN_WORDS
+    """Whether a line is long enough to be removed: by words, or by characters where no spaces divide words.
+
+    A Chinese or Japanese character says as much as two letters.
+    """
+    if len(line) >= MIN_CHARS and len(line.split(None, MIN_WORDS - 1)) == MIN_WORDS:
+        return True
+    return not line.isascii() and len(LETTERS.findall(line)) + 2 * len(CHARACTERS.findall(line)) >= MIN_CHARS
 
 
 def digest(text: str, seed: int = 0) -> bytes:

@@ -70,6 +70,12 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("line", ["本网站的所有内容未经许可不得转载", "このサイトの内容を無断で転載することを禁じます", "ห้ามคัดลอกเนื้อหาในเว็บไซต์นี้โดยไม่ได้รับอนุญาต"])
+def test_repeated_lines_without_spaces_stay_once(spark, line):
+    docs = frame(spark, [(1, f"{line}\nfirst"), (2, f"second\n{line}"), (3, "谢谢"), (4, "谢谢")])
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == {1: f"{line}\nfirst", 2: "second", 3: "谢谢", 4: "谢谢"}
+
+
 def test_numbered_lines_stay(spark):
     lines = [f"Reading {i:03d} of sensor A at noon" for i in range(300)]
     got = line_dedup.without_repeated_lines(frame(spark, [(1, "\n".join(lines[:150])), (2, "\n".join(lines[150:]))])).collect()
