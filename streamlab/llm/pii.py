@@ -21,13 +21,27 @@ ROUNDS = 8
 DEFAULT_KEY = "streamlab"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])"
+# International numbers: country code, area, three and four digits; then by the fixed length of some countries; then any.
+GAP = r"[ ./()-]{0,3}"
+FIXED = ((10, "1|7|20|30|44|52|63|90|91|92"), (9, "27|31|33|34|40|41|48|61|351|380|420|421"), (8, "45|47|65|852"))
+ABROAD = "|".join((
+    r"[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
+    *(rf"(?:{codes})(?: ?\(0\))?(?:{GAP}[0-9]){{{n}}}(?![0-9])" for n, codes in FIXED),
+    rf"[0-9](?:{GAP}[0-9]){{7,14}}(?![0-9])",
+))
+# National numbers need separators: 3-3-4 digits (North America), 3-2-2-2 (Spain), pairs or an area code after a zero (Europe).
+AMERICAN = r"(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}"
+EUROPEAN = r"[6-9][0-9]{2}(?: [0-9]{2}){3}|0[1-9](?:[ .-][0-9]{2}){4}|(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}(?: ?/ ?|[ -]))[0-9]{3,4}[ -]?[0-9]{3,4}"
+PHONE = rf"(?<![0-9+])\+(?:{ABROAD})|(?<![0-9+(]|[0-9][.-])(?:{AMERICAN}|{EUROPEAN})(?![0-9]|[.-][0-9])"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-# All but mail addresses start with a digit or a plus sign, which rules out most places at once.
-NUMBERS = f"(?=[0-9+])(?:{'|'.join((PHONE, ADDRESS, DATE, CARD))})"
+# Digits with single separators, up to the next date or phone number: a card number may have other numbers beside it.
+DIGIT_RUN = rf"(?<![0-9])[0-9](?:[0-9]|[ -](?!{DATE}|{AMERICAN}(?![0-9]))[0-9]){{12,}}+"
+CARD_DIGITS, CARD_GROUPS = (13, 19), 5
+# All but mail addresses start with a digit, a plus sign or a bracket, which rules out most places at once.
+NUMBERS = f"(?=[0-9+(])(?:{'|'.join((PHONE, ADDRESS, DATE, DIGIT_RUN))})"
+PARTS = "array<struct<gap:string,value:string>>"
 
 # The calendar repeats after 400 years of 146,097 = 189 * 773 days.
 FIRST_DAY, CALENDAR = "1800-01-01", (189, 773)
@@ -79,15 +93,60 @@ def _in_layout(value: Column, digits: Column) -> Column:
 
 def kind_of(value: Column) -> Column:
     """The kind of a match, or null if it fails validation (a card number's checksum, a day that does not exist)."""
+    size = F.length(digits_of(value))
     return (
         F.when(value.contains("@"), "email")
         .when(value.startswith("+"), "phone")
         .when(value.rlike(f"^{ADDRESS}$"), "address")
         .when(value.rlike(f"^{DATE}$"), F.when(F.try_to_date(value, "yyyy-MM-dd").isNotNull(), F.lit("date")))
-        .when(luhn_sum(digits_of(value)) % 10 == 0, "card")
+        .when(size.between(8, CARD_DIGITS[0] - 1), "phone")
+        .when(size.between(*CARD_DIGITS) & (luhn_sum(digits_of(value)) % 10 == 0), "card")
     )
 
 
+def card_at_start(text: Column) -> Column:
+    """The longest valid card number that ``text`` starts with and that ends with a group of digits, or null."""
+    least, most = CARD_DIGITS
+    sizes = [F.regexp_extract(text, f"^[2-6](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(most, least - 1, -1)]
+    return F.get(F.filter(F.array(*sizes), lambda c: (c != "") & (luhn_sum(digits_of(c)) % 10 == 0)), F.lit(0))
+
+
+def cards_apart(part: Column) -> Column:
+    """A run of digits that is no card number as a whole, as parts: the card numbers within it, and what is left.
+
+    Within a run, a card number has up to ``CARD_GROUPS`` groups and starts
+    like those of the large issuers; otherwise tables of numbers would have many.
+    """
+    run = part["value"]
+
+    def split(groups: Column) -> Column:
+        starts = F.transform(
+            groups,
+            lambda g, i: F.struct(F.length(g).alias("size"), card_at_start(F.array_join(F.slice(groups, i + 1, CARD_GROUPS), "")).alias("card")),
+        )
+
+        def step(s: Column, group: Column) -> Column:
+            hit = group["card"].isNotNull() & (s["at"] >= s["done"])
+            found = F.struct(F.substr(run, s["done"] + 1, s["at"] - s["done"]).alias("gap"), group["card"].alias("value"))
+            return F.struct(
+                (s["at"] + group["size"]).alias("at"),
+                F.when(hit, s["at"] + F.length(group["card"])).otherwise(s["done"]).alias("done"),
+                F.when(hit, F.concat(s["found"], F.array(found))).otherwise(s["found"]).alias("found"),
+            )
+
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("done"), F.array().cast(PARTS).alias("found"))
+        last = lambda s: F.concat(s["found"], F.array(F.struct(F.substr(run, s["done"] + 1).alias("gap"), F.lit(None).cast("string").alias("value"))))
+        return F.aggregate(starts, start, step, last)
+
+    def rescanned(p: Column) -> Column:
+        """Phone numbers in what is left; an empty value stands between a gap and what follows."""
+        inner = F.transform(pieces(p["gap"], PHONE), lambda q: F.struct(q["gap"].alias("gap"), F.coalesce(q["value"], F.lit("")).alias("value")))
+        return F.concat(inner, F.array(F.struct(F.lit("").alias("gap"), F.coalesce(p["value"], F.lit("")).alias("value"))))
+
+    before = F.array(F.struct(part["gap"].alias("gap"), F.lit("").alias("value")))
+    return F.concat(before, F.flatten(F.transform(let(F.regexp_extract_all(run, F.lit("[0-9]+[ -]?"), F.lit(0)), split), rescanned)))
+
+
 def pseudonym(value: Column, kind: Column, key: str) -> Column:
     """What stands for a value; the value itself where ``kind`` is null."""
     def card(digits: Column) -> Column:
@@ -128,7 +187,10 @@ def pseudonymised(docs: DataFrame, key: str = DEFAULT_KEY, id_col: str = "doc_id
     """
     text = text_or_empty(text_col)
     parts = F.when(text.contains("@"), pieces(text, f"{EMAIL}|{NUMBERS}")).otherwise(pieces(text, NUMBERS))
-    parts = docs.select(F.col(id_col).alias("id"), parts.alias("parts"))
+    parts = docs.select(F.col(id_col).alias("id"), parts.cast(PARTS).alias("parts"))
+    is_run = lambda p: p["value"].rlike("^[0-9 -]+$") & (F.length(digits_of(p["value"])) >= CARD_DIGITS[0]) & kind_of(p["value"]).isNull()
+    apart = F.flatten(F.transform("parts", lambda p: F.when(is_run(p), cards_apart(p)).otherwise(F.array(p))))
+    parts = parts.select("id", F.when(F.exists("parts", is_run), apart).otherwise(F.col("parts")).alias("parts"))
 
     def renamed(part: Column) -> Column:
         new = let(kind_of(part["value"]), lambda kind: pseudonym(part["value"], kind, key))

@@ -146,6 +146,25 @@ def test_personal_data_gets_linked_valid_pseudonyms(spark):
     assert sorted(r.text for r in rows if r.id in (3, 4)) == ["", "", "no data"]
 
 
+# Card and phone numbers are made up for these tests.
+@pytest.mark.parametrize("text, found", [
+    ("4111 1111 1111 1111 12/25", ["4111 1111 1111 1111"]),
+    ("4111111111111111 123", ["4111111111111111"]),
+    ("12 4111111111111111", ["4111111111111111"]),
+    ("7 4111-1111-1111-1111 5555 5555 5555 4444 99", ["4111-1111-1111-1111", "5555 5555 5555 4444"]),
+    ("4111111111111111 2024-02-29", ["4111111111111111", "2024-02-29"]),
+    ("4111 1111 1111 1111 020 7946 0958", ["4111 1111 1111 1111", "020 7946 0958"]),
+    ("555-123-4567 or (555) 123-4567", ["555-123-4567", "(555) 123-4567"]),
+    ("+44 20 7946 0958, +33 6 12 34 56 78 12", ["+44 20 7946 0958", "+33 6 12 34 56 78"]),
+    ("06 12 34 56 78; (030) 123 4567; 612 34 56 78", ["06 12 34 56 78", "(030) 123 4567", "612 34 56 78"]),
+    ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16, 01.02.2024 10:30, 1700000000, 1990 1991 1992 1993 1994", []),
+])
+def test_numbers_are_found_beside_others(spark, text, found):
+    row = pii.pseudonymised(frame(spark, [(1, text)])).first()
+    assert [text[f.start : f.end] for f in row.found] == found
+    assert len(row.text) == len(text) and all(x not in row.text for x in found)
+
+
 def test_the_permutation_meets_every_value_once(spark):
     n = spark.range(35).select(pii.permuted(F.col("id"), F.lit(5).cast("long"), F.lit(7).cast("long"), "k", "x").alias("v"))
     assert sorted(r.v for r in n.collect()) == list(range(35))
