@@ -5,7 +5,8 @@ longest run of anchors in the same order in both is kept, and the gaps between
 them are aligned in the same way, where more words are unique.  The share of a
 template's words that are aligned is its coverage.  Reworded, re-wrapped or
 decorated licenses thus keep a high coverage, which a search for fixed phrases
-would miss.
+would miss.  The words that tell a license apart, such as its name and version,
+must all be there, side by side.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from streamlab.llm.common import documents, text_or_empty
 COVERAGE = 0.8
 
 # License notices and texts by SPDX name, as their publishers word them.
-TEMPLATES = (
+TEXTS = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -36,13 +37,6 @@ TEMPLATES = (
         copyright notice and this permission notice shall be included in all copies or substantial portions of the
         Software.""",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     (
         "BSD-2-Clause",
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
@@ -52,6 +46,71 @@ TEMPLATES = (
         materials provided with the distribution.""",
     ),
 )
+BSD_2 = TEXTS[-1][1]
+GNU = (("GPL", "GNU General Public License"), ("LGPL", "GNU Lesser General Public License"), ("AGPL", "GNU Affero General Public License"))
+GNU_TITLES = (
+    ("GPL-2.0", "GNU General Public License Version 2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3", "19 November 2007"),
+)
+GNU_VERSIONS = (("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3"))
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    """SPDX names, and how notices name these licenses."""
+    yield from (
+        ("MIT", "MIT"), ("ISC", "ISC"), ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0"),
+        ("MPL-2.0", "Mozilla Public License, Version 2.0"), ("MPL-2.0", "Mozilla Public License, v. 2.0"), ("MPL-2.0", "MPL 2.0"),
+        ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-2-Clause", "2-Clause BSD"), ("BSD-3-Clause", "BSD 3-Clause"), ("BSD-3-Clause", "3-Clause BSD"),
+    )
+    full = dict(GNU)
+    for short, version in GNU_VERSIONS:
+        spdx = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        for name in (f"{full[short]} version {version}", f"{full[short]} v{version}", f"{short} version {version}", f"{short} v{version}", f"{short}v{version}", f"{short} {version}"):
+            yield spdx, name
+    for code, words in CREATIVE_COMMONS:
+        for version in ("3.0", "4.0"):
+            spdx = f"CC-{code}-{version}"
+            yield from ((spdx, f"CC {code} {version}"), (spdx, f"Creative Commons {words} {version}"))
+            yield spdx, f"Creative Commons {words.replace('ShareAlike', 'Share Alike')} {version}"
+
+
+def _templates() -> Iterator[tuple[str, ...]]:
+    """SPDX name, text, and the phrases that must be found, of each notice and text."""
+    for name, text in TEXTS:
+        yield (name, text, "MIT") if len(text) < 40 else (name, text)
+    for spdx, name in dict.fromkeys(_names()):
+        for start in ("Licensed under the", "Licensed under", "Released under the", "Released under", "under the terms of the"):
+            yield spdx, f"{start} {name}", name, "under"
+    for short, version in GNU_VERSIONS:
+        name = dict(GNU)[short]
+        spdx = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        yield f"{spdx}-or-later", f"""This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published
+            by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.""", name, f"version {version}", "later version"
+    for spdx, title, date in GNU_TITLES:
+        yield spdx, f"""{title}, {date} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim
+            copies of this license document, but changing it is not allowed.""", title
+    yield "Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution", "Apache License Version 2.0"
+    yield "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License, v. 2.0"
+    yield "MPL-2.0", """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that creates,
+        contributes to the creation of, or owns Covered Software.""", "Mozilla Public License Version 2.0"
+    yield "ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies.""", "with or without fee"
+    yield "BSD-3-Clause", f"""{BSD_2} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.""", "endorse or promote products"
+    for code, words in CREATIVE_COMMONS:
+        for version in ("3.0", "4.0"):
+            name = f"Creative Commons {words} {version}"
+            yield f"CC-{code}-{version}", f"This work is licensed under a {name} International License", name
+
+
+TEMPLATES = tuple(_templates())
 WORD = re.compile(r"[^\W_]+")
 FOUND = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
@@ -105,20 +164,26 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 class LicenseScanner:
     """Templates as words, and the search for them in a text."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = COVERAGE):
+    def __init__(self, templates: tuple[tuple[str, ...], ...] = TEMPLATES, coverage: float = COVERAGE):
         self.coverage = coverage
-        self.templates = [(name, words, set(words)) for name, text in templates if (words := words_of(text))]
+        self.templates = []
+        for name, text, *phrases in templates:
+            words, telling = words_of(text), [words_of(p) for p in phrases]
+            places = [next(range(i, i + len(p)) for i in range(len(words)) if words[i : i + len(p)] == p) for p in telling]
+            self.templates.append((name, words, set(words), {w for p in telling for w in p}, places))
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """``license, coverage, start, end`` in code points of each license found; of overlapping ones the best."""
+        """``license, coverage, start, end`` in code points of each license found; of overlapping ones that with most words."""
         words = words_of(text)
         distinct = set(words)
         found = []
-        for name, template, vocabulary in self.templates:
+        for name, template, vocabulary, needed, telling in self.templates:
+            if not needed <= distinct:
+                continue
             spare = (1 - self.coverage) * len(template)
             # Each word that is not aligned hides one distinct word at most.
             if len(vocabulary & distinct) >= len(vocabulary) - spare:
-                found += [(share, len(template), name, a, b) for share, a, b in self._places(words, template, vocabulary, spare)]
+                found += [(share, len(template), name, a, b) for share, a, b in self._places(words, template, vocabulary, spare, telling)]
         if not found:
             return []
         # Lower-casing may change the number of characters, so places come from the text itself.
@@ -126,13 +191,15 @@ class LicenseScanner:
         if len(places) != len(words):
             places = [m.span() for m in WORD.finditer("".join(c if len(c.lower()) == 1 else "i" for c in text))]
         kept: list[tuple[str, float, int, int]] = []
-        for share, _, name, a, b in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
+        for share, _, name, a, b in sorted(found, key=lambda f: (-round(f[0] * f[1]), -f[0], f[3], f[2])):
             start, end = places[min(a, len(places) - 1)][0], places[min(b, len(places) - 1)][1]
             if all(end <= s or e <= start for _, _, s, e in kept):
                 kept.append((name, share, start, end))
         return sorted(kept, key=lambda k: k[2])
 
-    def _places(self, words: list[str], template: list[str], vocabulary: set[str], spare: float) -> Iterator[tuple[float, int, int]]:
+    def _places(
+        self, words: list[str], template: list[str], vocabulary: set[str], spare: float, telling: list[range]
+    ) -> Iterator[tuple[float, int, int]]:
         """Coverage, first and last word of each place where a template is covered.
 
         Windows are half as long again as the template and overlap, so each
@@ -148,7 +215,9 @@ class LicenseScanner:
             if known[end] - known[start] < size - spare:
                 continue
             pairs = align(words[start:end], template)
-            if len(pairs) >= size - spare:
+            at = {b: a for a, b in pairs}
+            told = all(p[0] in at and all(at.get(b) == at[p[0]] + b - p[0] for b in p) for p in telling)
+            if told and len(pairs) >= size - spare:
                 yield len(pairs) / size, start + pairs[0][0], start + pairs[-1][0]
 
 

@@ -129,6 +129,24 @@ def test_licenses_are_found_when_reworded_and_repeated():
     assert not scanner.scan("the work is under a general version of the public") and not scanner.scan("")
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
+    ("Licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("Licensed under the BSD License", []),
+    ("Licensed under the BSD 3-Clause License", ["BSD-3-Clause"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", ["MPL-2.0"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+     "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    (license_scan.BSD_2 + " Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    (license_scan.BSD_2, ["BSD-2-Clause"]),
+])
+def test_licenses_are_told_apart(text, names):
+    assert [f[0] for f in license_scan.LicenseScanner().scan(text)] == names
+
+
 def test_personal_data_gets_linked_valid_pseudonyms(spark):
     # Numbers and addresses are made up for this test; the second card number fails its checksum.
     text = "card 4111 1111-1111 1111, not 4111111111111112, call +1 (202) 555-0143 from 10.0.0.1 on 2024-02-29, not 2023-02-29; a.b@mail.example.com"
