@@ -4,12 +4,13 @@ Every word enters the network as an embedding of the word itself and the mean
 embedding of its character five-grams, so spelling variants share evidence.  The
 network reads windows of ``WINDOW`` words that overlap by half; a document
 scores as its most toxic window.  The network is small and written in numpy:
-it is fitted where the job is built, on a bounded sample of labelled
-documents, and its weights travel with the tasks that score all texts.
+one task fits it on a bounded sample of labelled documents, and only its
+weights return, to travel with the tasks that score all texts.
 """
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterable, Iterator
 
@@ -24,7 +25,7 @@ from streamlab.sources.tables import read_table
 WINDOW, STRIDE = 32, 16
 LOG_BUCKETS, WIDTH, HIDDEN = 17, 4, 8
 BUCKETS = 1 << LOG_BUCKETS
-# Labelled documents to learn from, of either class, and the longest text among them in characters.
+# Labelled documents to learn from, of either class, and the longest text that is learned from, in characters.
 SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 20_000
 STEPS, BATCH, RATE = 450, 128, 0.01
 # Steps between choosing each text's highest window anew.
@@ -248,23 +249,37 @@ def held_out(id_col: Column) -> Column:
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityNetwork:
+def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, most_chars: int = SAMPLE_CHARS) -> ToxicityNetwork:
     """Fit a network on at most ``per_class`` toxic and as many clean documents, drawn by a hash of their ids.
 
-    Labels that are null or held out are never used.
+    Labels that are null or held out are never used, nor are texts of more than
+    ``most_chars`` characters (they are scored like all others).  A document
+    labelled more than once is toxic if any label says so; rows that repeat an
+    id each count.  These bounds keep the sample small enough for one task.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id")).limit(per_class) for y in (0, 1)]
     picked = F.broadcast(drawn[0].unionByName(drawn[1]))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).where(F.length("text") <= SAMPLE_CHARS)
-    rows = texts.join(picked, "doc_id").select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return ToxicityNetwork().fit([r["text"] for r in rows], [int(r["toxic"]) for r in rows])
+    texts = docs.select("doc_id", text_or_empty().alias("text")).where(F.length("text") <= most_chars)
+    sample = texts.join(picked, "doc_id").repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+        stored = io.BytesIO()
+        np.savez(stored, **ToxicityNetwork().fit([text for text, _ in rows], [toxic for _, toxic in rows]).w)
+        yield pa.RecordBatch.from_arrays([pa.array([stored.getvalue()], pa.binary())], ["weights"])
+
+    fitted, network = sample.mapInArrow(fit, "weights binary").first(), ToxicityNetwork()
+    if fitted is None:
+        return network.fit([], [])
+    with np.load(io.BytesIO(fitted["weights"])) as weights:
+        network.w = dict(weights)
+    return network
 
 
 def score_texts(docs: DataFrame, network: ToxicityNetwork, columns: list[str], text_col: str = "text") -> DataFrame:
-    """``columns`` of every document and its ``score``; a null text counts as empty."""
+    """``columns`` of every document and its ``score``; a null text counts as empty, and equal texts score alike."""
     picked = docs.select(*columns, text_or_empty(text_col).alias("_scored_text"))
     fields = [f for f in picked.schema.fields[:-1]]
 
