@@ -13,6 +13,7 @@ def _col(c: Column | str) -> Column:
 # Epoch milliseconds of 0001-01-01 UTC, and the last ones whose microseconds fit a timestamp, less a day for windows.
 MIN_TS_MS = -62_135_596_800_000
 MAX_TS_MS = (2**63 - 1) // 1000 - 86_400_000
+LEAST_MS = -(2**63)
 
 
 def millis_to_ts(ms: Column | str) -> Column:
@@ -29,3 +30,8 @@ def utc_day(ms: Column | str) -> Column:
     """The UTC calendar day of epoch milliseconds, whatever the session time zone; null where there is none."""
     possible = _col(ms).between(F.lit(MIN_TS_MS), F.lit(MAX_TS_MS))
     return F.when(possible, F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int")))
+
+
+def behind(ms: Column | str, delay_ms: int) -> Column:
+    """``delay_ms`` before ``ms``; the smallest 64-bit number where there is nothing so early."""
+    return F.greatest(_col(ms), F.lit(LEAST_MS + delay_ms)) - F.lit(delay_ms)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlab.functions.time import millis_to_ts
+from streamlab.functions.time import behind, millis_to_ts
 from streamlab.operators.scans import CHUNK, prefix_max_before, with_chunks
 
 
@@ -33,7 +33,7 @@ def stamp_watermark(
     """
     chunked = with_chunks(df, order_col, chunks, cuts)
     stamped = prefix_max_before(chunked, [order_col], time_col, "_max_before")
-    return stamped.withColumn(out_col, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before", CHUNK)
+    return stamped.withColumn(out_col, behind("_max_before", delay_ms)).drop("_max_before", CHUNK)
 
 
 def with_window(df: DataFrame, ts: Column | str, size: str, slide: str | None = None, out_col: str = "window") -> DataFrame:

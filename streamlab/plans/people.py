@@ -24,6 +24,7 @@ from streamlab.sinks.upsert import hash_entries, latest_per_key, stream_upserts
 from streamlab.sources.tables import read_table, stream_table
 
 PERSON_VALUES = ["age", "gender", "height"]
+PERSON_MESSAGE = "person_message"
 
 
 def person_rows(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def person_table(lines: DataFrame) -> DataFrame:
 
 def person_store(folder: str) -> KeyedTable:
     """The table ``person_message`` in ``folder``, one row per name."""
-    return KeyedTable(f"{folder}/person_message", ["name"], PERSON_VALUES)
+    return KeyedTable(f"{folder}/{PERSON_MESSAGE}", ["name"], PERSON_VALUES)
 
 
 def person_sql_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,13 @@ def person_sql_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table as fields of a hash: name -> ``'age:gender:height'``."""
-    return hash_entries(person_sql_upsert(spark, data_dir), "name", PERSON_VALUES)
+    """The fields of the hash ``person_message``, name -> ``'age:gender:height'``, after all lines were streamed into it."""
+    folder = new_run_dir(spark, "person-hash")
+    hashes = KeyedTable(f"{folder}/hashes", ["key", "field"], ["value"])
+    rows = person_rows(stream_table(spark, data_dir, "person_lines"))
+    fields = hash_entries(rows, "name", PERSON_VALUES, keep=("seq",)).withColumn("key", F.lit(PERSON_MESSAGE))
+    stream_upserts(fields, hashes, f"{folder}/checkpoint").awaitTermination()
+    return hashes.rows(spark).where(F.col("key") == PERSON_MESSAGE).select("field", "value")
 
 
 def versions(rows: DataFrame) -> DataFrame:

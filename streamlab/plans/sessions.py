@@ -15,7 +15,7 @@ from streamlab.operators.scans import CHUNK, with_chunks
 from streamlab.plans.formats import SPEND
 from streamlab.session import new_run_dir
 from streamlab.sources.tables import read_table, stream_table
-from streamlab.streaming.jobs import write_batch
+from streamlab.streaming.batches import write_batch
 from streamlab.streaming.runner import start
 
 GAP_MS = 10_000

@@ -24,12 +24,14 @@ from streamlab.operators.aggregates import top_k_per_group
 from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, split_late, with_window
 from streamlab.plans.formats import SPEND, SPEND_AMOUNT
+from streamlab.session import new_run_dir
 from streamlab.sinks.upsert import latest_per_key
-from streamlab.sources.tables import read_table
+from streamlab.sources.tables import read_table, stream_table
 from streamlab.streaming import windows as stream_windows
-from streamlab.streaming.jobs import running_counts, stream_window_updates
-from streamlab.streaming.ordered import last_by, late_rows, merge_deltas, stream_ordered_windows, sum_of
+from streamlab.streaming.jobs import stream_window_updates
+from streamlab.streaming.ordered import last_by, late_rows, stream_ordered_windows, sum_of, windows_so_far
 from streamlab.streaming.runner import append_parquet, start
+from streamlab.streaming.running import running_rows, stream_running_totals
 
 WATERMARK_DELAY_MS = 2000
 WINDOW = "10 seconds"
@@ -69,6 +71,13 @@ def user_spend_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     return _window_spend(_late_split(spark, data_dir).where(~F.col("late")))
 
 
+def user_spend_10s_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`user_spend_10s` as the live job runs it: the table is read as a stream, windows land in a table."""
+    folder = new_run_dir(spark, "user-spend")
+    stream_user_spend_10s_exact(stream_table(spark, data_dir, "spend_lines"), f"{folder}/windows", f"{folder}/checkpoint").awaitTermination()
+    return windows_so_far(spark, f"{folder}/windows")
+
+
 def late_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases :func:`user_spend_10s` drops, with the watermark each one missed."""
     return _late_split(spark, data_dir).where(F.col("late")).select("seq", "user_id", "spend", "time_ms", "watermark_ms")
@@ -245,14 +254,17 @@ def stream_user_spend_10s(lines: DataFrame, out_dir: str, checkpoint: str, trigg
     return start(append_parquet(stream_windows.spend_windows(lines, SPEND), out_dir), checkpoint, trigger)
 
 
-def stream_running_user_spend(lines: DataFrame) -> DataFrame:
-    """Live form of :func:`running_user_spend`: one row per valid purchase, totals kept in state."""
+def stream_running_user_spend(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form of :func:`running_user_spend`: one row per valid purchase; read with ``running_rows``."""
+    rows = records.valid_records(lines, SPEND).select("seq", "user_id", "spend")
+    return stream_running_totals(rows, out_dir, checkpoint, "user_id", ["seq"], F.col("spend"), "running_spend", trigger=trigger)
 
-    rows = records.valid_records(lines, SPEND)
-    return running_counts(
-        rows.select("seq", "user_id", "spend"), "user_id", ["seq"], "spend", "running_spend",
-        "seq long, user_id int, spend double, running_spend double",
-    )
+
+def running_user_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`running_user_spend` as the live job runs it."""
+    folder = new_run_dir(spark, "running-spend")
+    stream_running_user_spend(stream_table(spark, data_dir, "spend_lines"), f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return running_rows(spark, f"{folder}/out")
 
 
 def stream_user_mean_spend_30s(lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
@@ -263,31 +275,22 @@ def stream_user_mean_spend_30s(lines: DataFrame, table_dir: str, checkpoint: str
     return stream_window_updates(agg, table_dir, checkpoint, trigger)
 
 
-# Spend and last-arrived time, as per-batch parts merged over all batches.
-def _spend_deltas():
-
-    return [sum_of("spend", "spend"), last_by("time_ms", "seq", "last_time_ms")]
-
-
 def stream_user_spend_10s_exact(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form with the per-row 2 s watermark: results equal :func:`user_spend_10s` on the same rows.
 
-    Read the windows with :func:`spend_windows_so_far` and the dropped rows
-    with :func:`late_spend_rows_so_far`.
+    Every window is emitted once, when it closes.  Read the windows with
+    :func:`~streamlab.streaming.ordered.windows_so_far` and the dropped rows with
+    :func:`late_spend_rows_so_far`.
     """
 
     rows = records.valid_records(lines, SPEND)
     return stream_ordered_windows(
-        rows, out_dir, checkpoint, ["user_id"], WINDOW, WATERMARK_DELAY_MS, _spend_deltas(),
+        rows, out_dir, checkpoint, ["user_id"], WINDOW, WATERMARK_DELAY_MS,
+        [sum_of("spend", "spend"), last_by("time_ms", "seq", "last_time_ms")],
         late_cols=["seq", "user_id", "spend", "time_ms"], trigger=trigger,
     )
 
 
-def spend_windows_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-
-    return merge_deltas(spark, out_dir, ["user_id"], _spend_deltas())
-
-
 def late_spend_rows_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
 
     return late_rows(spark, out_dir, "seq long, user_id int, spend double, time_ms long, watermark_ms long")

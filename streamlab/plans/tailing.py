@@ -31,8 +31,11 @@ def lines_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_levels(lines: DataFrame) -> DataFrame:
-    """``hour_start_ms, level, lines`` of log lines ``time_ms|level|message|n``; others are skipped."""
+    """``hour_start_ms, level, lines`` of log lines ``time_ms|level|message|n``.
+
+    Other lines are skipped, and so is a time whose hour began before the smallest 64-bit number.
+    """
     parts = split_fields("line", "|")
     read = lines.where(F.size(parts) >= 4).select(as_long(field(parts, 0)).alias("time_ms"), field(parts, 1).alias("level"))
-    hour = F.col("time_ms") - F.pmod("time_ms", F.lit(3_600_000))
-    return count_by_key(read.where("time_ms is not null").select(hour.alias("hour_start_ms"), "level"), ["hour_start_ms", "level"], "lines")
+    hour = F.try_subtract(F.col("time_ms"), F.pmod("time_ms", F.lit(3_600_000)))
+    return count_by_key(read.select(hour.alias("hour_start_ms"), "level").where("hour_start_ms is not null"), ["hour_start_ms", "level"], "lines")

@@ -21,9 +21,11 @@ from streamlab.operators.aggregates import having, top_k
 from streamlab.operators.heavy_hitters import approx_top_items
 from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, with_window
-from streamlab.sources.tables import read_table
+from streamlab.session import new_run_dir
+from streamlab.sources.tables import read_table, stream_table
 from streamlab.streaming import windows as stream_windows
-from streamlab.streaming.jobs import running_counts, stream_window_updates
+from streamlab.streaming.jobs import stream_window_updates
+from streamlab.streaming.running import running_rows, stream_running_totals
 
 # Order of messages: broker time, then partition and offset.
 MESSAGE_ORDER = ["broker_ts", "partition_id", "msg_offset"]
@@ -160,11 +162,21 @@ def stream_hot_words_wall_clock(msgs: DataFrame, table_dir: str, checkpoint: str
     return stream_window_updates(agg, table_dir, checkpoint, trigger or {"processingTime": "5 seconds"})
 
 
-def stream_running_word_count(msgs: DataFrame) -> DataFrame:
-    """Live form of :func:`running_word_count`: per-word totals kept in state, one row per occurrence."""
-
+def stream_running_word_count(msgs: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Live form of :func:`running_word_count`: one row per occurrence; read with :func:`running_counts_so_far`."""
     toks = tokens_of(msgs.select(*MESSAGE_ORDER, "value"), keep_empty=False).withColumnRenamed("token", "word")
-    return running_counts(
-        toks, "word", [*MESSAGE_ORDER, "token_pos"], None, "running_count",
-        "broker_ts timestamp, partition_id int, msg_offset long, token_pos int, word string, running_count long",
+    return stream_running_totals(
+        toks, out_dir, checkpoint, "word", [*MESSAGE_ORDER, "token_pos"], None, "running_count", F.unix_micros("broker_ts"), trigger
     )
+
+
+def running_counts_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    columns = "partition_id", "msg_offset", F.col("token_pos").cast("int"), "word", "running_count"
+    return running_rows(spark, out_dir).select(*columns)
+
+
+def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`running_word_count` as the live job runs it."""
+    folder = new_run_dir(spark, "running-words")
+    stream_running_word_count(stream_table(spark, data_dir, "word_msgs"), f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return running_counts_so_far(spark, f"{folder}/out")

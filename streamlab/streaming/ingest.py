@@ -30,9 +30,13 @@ def ingest_lines(spark: SparkSession, landing_dir: str, table_dir: str, checkpoi
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, line`` for every line of every text file in ``folder``."""
+    """``file_name, line`` for every line of every text file in ``folder``.
+
+    Logs that were copied in parts lie in one folder ``file_name=<name>`` each.
+    """
     lines = spark.read.format("text").option("lineSep", "\n").load(folder)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    name = "file_name" if "file_name" in lines.columns else "_metadata.file_name"
+    return lines.select(F.col(name).cast("string").alias("file_name"), F.col("value").alias("line"))
 
 
 def ingest_log_folder(spark: SparkSession, folder: str, table_dir: str) -> None:

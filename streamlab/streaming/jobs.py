@@ -8,8 +8,6 @@
   and :func:`current_windows` reads the latest version of every window.  All
   windows are available, also the last open ones, and a restart resumes from
   the checkpoint's state store.
-* :func:`running_counts` gives every row of a keyed stream its running total,
-  one output row per input row, with the total per key kept in state.
 
 ``foreachBatch`` writers put each micro-batch in its own ``batch_id``
 partition and skip a batch whose partition is already there, so a batch
@@ -18,46 +16,17 @@ replayed after a failure is written once.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlab.operators import records
 from streamlab.operators.records import LineFormat
 from streamlab.sinks.upsert import latest_per_key
+from streamlab.streaming.batches import write_batch
 from streamlab.streaming.runner import append_parquet, start
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id=<id>`` of ``path`` unless that batch is already there.
-
-    Each attempt writes a folder of its own that readers of ``path`` do not
-    see, then renames it to the partition.  The partition thus appears whole or
-    not at all, and a replayed batch that finds it adds nothing.
-    """
-    root = path.rstrip("/")
-    context = df.sparkSession.sparkContext
-    target = context._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id={int(batch_id)}")
-    files = target.getFileSystem(context._jsc.hadoopConfiguration())
-    if files.exists(target):
-        return
-    attempt = f"{root}/_attempts/{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
-    if not files.rename(context._jvm.org.apache.hadoop.fs.Path(attempt), target):
-        raise OSError(f"could not move {attempt} to {target.toString()}")
-
-
-def path_exists(spark, path: str) -> bool:
-    """Whether ``path`` exists on the file system Spark writes to."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
 def stream_parsed(
     lines: DataFrame,
     fmt: LineFormat,
@@ -98,41 +67,3 @@ def current_windows(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The latest version of every window in a change table."""
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
     return latest_per_key(changes, keys, "batch_id", values)
-
-
-def running_counts(
-    rows: DataFrame,
-    key: str,
-    order_cols: list[str],
-    value_col: str | None,
-    out_col: str,
-    output_schema: str,
-) -> DataFrame:
-    """One output row per input row with the key's running total (count when ``value_col`` is None).
-
-    Rows of a key within a micro-batch are sorted by ``order_cols``; the total
-    carried between micro-batches is the only state, one number per key.  The
-    output keeps every input column plus ``out_col``.  One task handles a
-    key's rows of one micro-batch, so bound micro-batches on the source
-    (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) to bound a hot key's
-    share; the batch form spreads a hot key over many tasks instead.
-    """
-
-    columns = [*rows.columns, out_col]
-
-    def step(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order_cols, kind="mergesort")
-        before = state.get[0] if state.exists else 0
-        increments = pdf[value_col].fillna(0) if value_col else pd.Series(1, index=pdf.index)
-        pdf[out_col] = before + increments.cumsum()
-        state.update((pdf[out_col].iloc[-1].item(),))
-        yield pdf[columns]
-
-    value_type = "double" if value_col and dict(rows.dtypes)[value_col] in ("double", "float") else "bigint"
-    return rows.groupBy(key).applyInPandasWithState(
-        step,
-        outputStructType=output_schema,
-        stateStructType=f"total {value_type}",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )

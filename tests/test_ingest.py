@@ -42,7 +42,7 @@ def test_topic_ingest_and_relay(spark, tmp_path):
 
 
 def test_batch_writer_replays_a_failed_batch_once(spark, tmp_path):
-    from streamlab.streaming.jobs import write_batch
+    from streamlab.streaming.batches import write_batch
 
     src = tmp_path / "src"
     spark.createDataFrame([(i, f"line {i}") for i in range(10)], "seq long, line string").repartition(2).write.parquet(str(src))

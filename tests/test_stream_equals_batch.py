@@ -78,24 +78,16 @@ def test_hot_words_stream(spark, sf0001, tmp_path):
     assert_same_rows(got.toPandas(), words.hot_words_5s(spark, sf0001).toPandas(), ["word", "window_start"])
 
 
-def _run_memory(df, name):
-    q = df.writeStream.format("memory").queryName(name).outputMode("append").trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
 def test_running_word_count_stream(spark, sf0001, tmp_path):
     stream = _as_stream(spark, sf0001, "word_msgs", "broker_ts", tmp_path)
-    _run_memory(words.stream_running_word_count(stream), "running_words")
-    got = spark.table("running_words").select("partition_id", "msg_offset", F.col("token_pos").cast("int"), "word", "running_count")
+    words.stream_running_word_count(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = words.running_counts_so_far(spark, str(tmp_path / "out"))
     key = ["partition_id", "msg_offset", "token_pos"]
     assert_same_rows(got.toPandas(), words.running_word_count(spark, sf0001).toPandas(), key)
 
 
-def test_running_spend_stream(spark, sf0001, tmp_path):
-    stream = _as_stream(spark, sf0001, "spend_lines", "seq", tmp_path)
-    _run_memory(spend.stream_running_user_spend(stream), "running_spend")
-    got = spark.table("running_spend").select("seq", "user_id", "spend", "running_spend")
-    assert_same_rows(got.toPandas(), spend.running_user_spend(spark, sf0001).toPandas(), ["seq"], rtol=1e-7)
+def test_running_spend_of_the_table_read_as_a_stream(spark, sf0001):
+    assert_same_rows(spend.running_user_spend_stream(spark, sf0001).toPandas(), spend.running_user_spend(spark, sf0001).toPandas(), ["seq"], rtol=1e-7)
 
 
 def test_keyed_windows_stream_keep_only_closed_windows(spark, sf0001, tmp_path):

@@ -75,7 +75,7 @@ def test_tagged_stream_lands_each_tag_in_its_folder(spark, tmp_path):
 
 
 def test_a_replayed_batch_is_written_once(spark, tmp_path):
-    from streamlab.streaming.jobs import write_batch
+    from streamlab.streaming.batches import write_batch
 
     out, batch = str(tmp_path / "out"), spark.range(10)
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

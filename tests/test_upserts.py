@@ -6,6 +6,7 @@ import json
 import os
 
 from streamlab.plans import people
+from streamlab.sinks.keyed_table import KeyedTable
 from streamlab.sinks.upsert import HashUpsert, JdbcUpsert
 
 
@@ -96,3 +97,24 @@ def test_hash_upsert_small_pipelines(spark, tmp_path):
     assert len(store) == 5 and store["Ines"] == "43:woman:166.0"
     with open(path, encoding="utf-8") as fh:
         assert all(len(json.loads(line)["entries"]) <= 2 for line in fh)
+
+
+def test_keyed_table_stays_small_and_ignores_replays(spark, tmp_path):
+    """Forty made-up batches, merged every five: few files are read, and old batches change nothing."""
+    store = KeyedTable(str(tmp_path / "t"), ["k"], ["v"], merge_every=5, files=2)
+    batches = [spark.createDataFrame([(b % 7, b, b), (100 + b, b, b)], "k int, v int, seq int").coalesce(1) for b in range(40)]
+    want = {}
+    for b, batch in enumerate(batches):
+        store(batch, b)
+        want |= {b % 7: b, 100 + b: b}
+    assert {r.k: r.v for r in store.rows(spark).collect()} == want
+    opened = store.rows(spark).inputFiles()
+    assert len(opened) <= 2 + 5 * 2
+    assert len(list((tmp_path / "t" / "batches").glob("batch_id=*"))) <= 10
+    for b in (0, 17, 39):
+        store(batches[b], b)
+    store(batches[3], 40)  # the same rows as a new batch
+    assert {r.k: r.v for r in store.rows(spark).collect()} == want
+    again = KeyedTable(str(tmp_path / "t"), ["k"], ["v"], merge_every=5, files=2)
+    again(batches[5], 5)
+    assert {r.k: r.v for r in again.rows(spark).collect()} == want
