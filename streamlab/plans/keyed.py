@@ -10,8 +10,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +18,9 @@ from streamlab.operators import records
 from streamlab.operators.scans import order_cuts
 from streamlab.operators.windows import aggregate_windows, is_late, stamp_watermark, window_end_ms, with_window
 from streamlab.plans.formats import KEYED
-from streamlab.session import new_run_dir
-from streamlab.sources.tables import read_table, stream_table
+from streamlab.sources.tables import read_table
 from streamlab.streaming import windows as stream_windows
-from streamlab.streaming.ordered import count_rows, stream_ordered_stamps, stream_ordered_windows, sum_of, windows_so_far
+from streamlab.streaming.ordered import count_rows, stream_ordered_stamps, stream_ordered_windows, sum_of
 from streamlab.streaming.runner import append_parquet, start
 
 
@@ -63,28 +60,6 @@ def ascending_sum_3min(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_windows(windowed.where(~behind), ["key"], [F.sum("time_ms").alias("time_sum")])
 
 
-def _streamed(spark: SparkSession, data_dir: str, job: Callable) -> str:
-    """Run a live ``job`` over the readings up to now; the folder it wrote to."""
-    folder = new_run_dir(spark, "readings")
-    job(stream_table(spark, data_dir, "keyed_lines"), f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
-    return f"{folder}/out"
-
-
-def keyed_count_60s_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`keyed_count_60s` as the live job runs it."""
-    return windows_so_far(spark, _streamed(spark, data_dir, stream_keyed_count_60s_exact))
-
-
-def ascending_sum_3min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`ascending_sum_3min` as the live job runs it."""
-    return windows_so_far(spark, _streamed(spark, data_dir, stream_ascending_sum_3min_exact))
-
-
-def watermark_3s_stamp_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`watermark_3s_stamp` as the live job runs it."""
-    return spark.read.parquet(f"{_streamed(spark, data_dir, stream_watermark_3s_stamp)}/rows").drop("batch_id")
-
-
 def _stamp_columns(stamped: DataFrame) -> DataFrame:
     return stamped.select(
         "seq",

@@ -24,14 +24,13 @@ from streamlab.operators.aggregates import top_k_per_group
 from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, split_late, with_window
 from streamlab.plans.formats import SPEND, SPEND_AMOUNT
-from streamlab.session import new_run_dir
 from streamlab.sinks.upsert import latest_per_key
-from streamlab.sources.tables import read_table, stream_table
+from streamlab.sources.tables import read_table
 from streamlab.streaming import windows as stream_windows
 from streamlab.streaming.jobs import stream_window_updates
-from streamlab.streaming.ordered import last_by, late_rows, stream_ordered_windows, sum_of, windows_so_far
+from streamlab.streaming.ordered import last_by, late_rows, stream_ordered_windows, sum_of
 from streamlab.streaming.runner import append_parquet, start
-from streamlab.streaming.running import running_rows, stream_running_totals
+from streamlab.streaming.running import stream_running_totals
 
 WATERMARK_DELAY_MS = 2000
 WINDOW = "10 seconds"
@@ -71,13 +70,6 @@ def user_spend_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     return _window_spend(_late_split(spark, data_dir).where(~F.col("late")))
 
 
-def user_spend_10s_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`user_spend_10s` as the live job runs it: the table is read as a stream, windows land in a table."""
-    folder = new_run_dir(spark, "user-spend")
-    stream_user_spend_10s_exact(stream_table(spark, data_dir, "spend_lines"), f"{folder}/windows", f"{folder}/checkpoint").awaitTermination()
-    return windows_so_far(spark, f"{folder}/windows")
-
-
 def late_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases :func:`user_spend_10s` drops, with the watermark each one missed."""
     return _late_split(spark, data_dir).where(F.col("late")).select("seq", "user_id", "spend", "time_ms", "watermark_ms")
@@ -260,13 +252,6 @@ def stream_running_user_spend(lines: DataFrame, out_dir: str, checkpoint: str, t
     return stream_running_totals(rows, out_dir, checkpoint, "user_id", ["seq"], F.col("spend"), "running_spend", trigger=trigger)
 
 
-def running_user_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`running_user_spend` as the live job runs it."""
-    folder = new_run_dir(spark, "running-spend")
-    stream_running_user_spend(stream_table(spark, data_dir, "spend_lines"), f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
-    return running_rows(spark, f"{folder}/out")
-
-
 def stream_user_mean_spend_30s(lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form of :func:`user_mean_spend_30s`: window means kept current in a change table."""
 

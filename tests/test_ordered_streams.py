@@ -103,9 +103,3 @@ def test_smallest_and_largest_times(spark, tmp_path):
     batch = spend.user_spend_10s(spark, str(tmp_path / "t"))
     assert [r.spend for r in batch.collect()] == [3.0]
     assert_same_rows(windows_so_far(spark, str(tmp_path / "out")).toPandas(), batch.toPandas())
-
-
-def test_tables_read_as_streams(spark, sf0001):
-    assert_same_rows(spend.user_spend_10s_stream(spark, sf0001).toPandas(), spend.user_spend_10s(spark, sf0001).toPandas())
-    for job in ("keyed_count_60s", "ascending_sum_3min", "watermark_3s_stamp"):
-        assert_same_rows(getattr(keyed, f"{job}_stream")(spark, sf0001).toPandas(), getattr(keyed, job)(spark, sf0001).toPandas())

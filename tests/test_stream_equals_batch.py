@@ -86,10 +86,6 @@ def test_running_word_count_stream(spark, sf0001, tmp_path):
     assert_same_rows(got.toPandas(), words.running_word_count(spark, sf0001).toPandas(), key)
 
 
-def test_running_spend_of_the_table_read_as_a_stream(spark, sf0001):
-    assert_same_rows(spend.running_user_spend_stream(spark, sf0001).toPandas(), spend.running_user_spend(spark, sf0001).toPandas(), ["seq"], rtol=1e-7)
-
-
 def test_keyed_windows_stream_keep_only_closed_windows(spark, sf0001, tmp_path):
     stream = _as_stream(spark, sf0001, "keyed_lines", "seq", tmp_path)
     keyed.stream_keyed_count_60s(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
