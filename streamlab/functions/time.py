@@ -13,6 +13,8 @@ def _col(c: Column | str) -> Column:
 # Epoch milliseconds of 0001-01-01 UTC, and the last ones whose microseconds fit a timestamp, less a day for windows.
 MIN_TS_MS = -62_135_596_800_000
 MAX_TS_MS = (2**63 - 1) // 1000 - 86_400_000
+# The last millisecond of the year 9999.
+MAX_DAY_MS = 253_402_300_799_999
 LEAST_MS = -(2**63)
 
 

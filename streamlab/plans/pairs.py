@@ -8,10 +8,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlab.operators import records
-from streamlab.operators.aggregates import integer_mean
-from streamlab.operators.windows import aggregate_windows, with_window
+from streamlab.operators.aggregates import div_toward_zero, integer_mean
+from streamlab.operators.panes import sliding_sums
 from streamlab.plans.formats import PAIR
 from streamlab.sources.tables import read_table
 from streamlab.streaming import windows as stream_windows
@@ -25,10 +26,10 @@ def pair_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_int_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integer mean of values per key and sliding 100 ms window (every row is in two windows)."""
+    """Integer mean of values per key and sliding 100 ms window; rows are summed once per 50 ms."""
     rows = records.valid_records(read_table(spark, data_dir, "pair_lines"), PAIR, keep=("seq", "arrival_ts"))
-    windowed = with_window(rows, "arrival_ts", "100 milliseconds", "50 milliseconds")
-    return aggregate_windows(windowed, ["key"], [integer_mean("value").alias("int_mean")])
+    sums = sliding_sums(rows, ["key"], "arrival_ts", 100_000, 50_000, {"total": F.col("value")})
+    return sums.select("key", "window_start", "window_end", div_toward_zero(F.col("total"), F.col("n")).cast("double").alias("int_mean"))
 
 
 PAIR_ROWS_SQL = r"""

@@ -7,6 +7,8 @@
   interface and minute of event time.
 * :func:`slow_request_storms` finds interfaces with more than 5 slow requests
   in a 5-minute window.
+* :func:`peak_hour_load` finds the busiest hour of each interface.
+* :func:`latency_percentiles` answers daily percentiles from summaries stored per minute.
 """
 
 from __future__ import annotations
@@ -14,16 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlab.functions.time import millis_to_ts
+from streamlab.functions.time import MAX_DAY_MS, MIN_TS_MS, millis_to_ts, utc_day
 from streamlab.operators import records
 from streamlab.operators.aggregates import having
+from streamlab.operators.panes import fullest_span
 from streamlab.operators.routing import threshold_alerts
+from streamlab.operators.summaries import merged_quantiles, quantile_summaries
 from streamlab.operators.windows import aggregate_windows, with_window
 from streamlab.plans.formats import REQUEST
+from streamlab.session import new_run_dir
 from streamlab.sources.tables import read_table
 from streamlab.streaming.jobs import stream_routed
 
 SLOW_MS = 500
+HOUR_MS = 3_600_000
 
 
 def request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +73,33 @@ def slow_request_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     return having(counted, "slow_count", 5)
 
 
+def peak_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest hour of each interface, beginning at any millisecond, to size capacity and rate limits."""
+    peaks = fullest_span(request_rows(spark, data_dir), "interface_id", "time_ms", HOUR_MS)
+    return peaks.select("interface_id", F.col("start").alias("peak_start_ms"), F.col("n").alias("requests"))
+
+
+def store_latency_summaries(requests: DataFrame, path: str) -> None:
+    """Write one small latency summary per interface and minute; times outside the years 1 to 9999 have no day and are left out."""
+    minute = F.col("time_ms") - F.pmod("time_ms", F.lit(60_000))
+    dated = requests.where(F.col("time_ms").between(MIN_TS_MS, MAX_DAY_MS))
+    summaries = quantile_summaries(dated, ["interface_id", minute.alias("minute_ms")], "latency_ms")
+    summaries.write.mode("errorifexists").parquet(path)
+
+
+def daily_percentiles(summaries: DataFrame) -> DataFrame:
+    """Requests and latency percentiles per interface and UTC day from stored summaries."""
+    found = merged_quantiles(summaries, ["interface_id", utc_day("minute_ms").alias("day")], {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    return found.select("interface_id", "day", F.col("n").alias("requests"), *[F.col(p).cast("int").alias(p) for p in ("p50", "p95", "p99")])
+
+
+def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily median, 95th and 99th percentile latency of each interface, from summaries instead of the requests."""
+    path = f"{new_run_dir(spark, 'latency')}/summaries"
+    store_latency_summaries(request_rows(spark, data_dir), path)
+    return daily_percentiles(spark.read.parquet(path))
+
+
 REQUEST_ROWS_SQL = r"""
 WITH parts AS (
   SELECT seq, string_split(line, ',') AS f FROM request_lines
@@ -117,6 +150,17 @@ HAVING count(*) > 5
 """
 
 
+PEAK_HOUR_LOAD_SQL = REQUEST_ROWS_SQL + """
+SELECT interface_id, arg_min(time_ms, (-n, time_ms)) AS peak_start_ms, max(n) AS requests
+FROM (
+  SELECT interface_id, time_ms,
+         count(*) OVER (PARTITION BY interface_id ORDER BY time_ms RANGE BETWEEN CURRENT ROW AND 3599999 FOLLOWING) AS n
+  FROM valid
+)
+GROUP BY interface_id
+"""
+
+
 def stream_slow_request_alerts(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form: alert rows land in ``route=alert`` and main rows in ``route=main`` under ``out_dir``."""
 

@@ -30,6 +30,9 @@ CASES = [
     (access_log, "top5_referrers", ["access_log"], ["referrer"]),
     (access_log, "daily_top5_referrers", ["access_log"], ["day", "rank"]),
     (access_log, "daily_site_traffic", ["access_log"], ["day"]),
+    (access_log, "broken_links", ["access_log"], ["url"]),
+    (access_log, "tracked_vs_served", ["access_log", "track_lines"], ["day", "url"]),
+    (requests, "peak_hour_load", ["request_lines"], ["interface_id"]),
     (people, "person_history", ["person_lines"], ["name", "version"]),
     (sentences, "sentence_keywords", ["sentences"], ["doc_id", "rank"]),
     (sessions, "user_spend_sessions", ["spend_lines"], ["user_id", "first_time_ms"]),
