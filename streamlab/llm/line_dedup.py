@@ -17,6 +17,8 @@ lists itself with every single character blanked or left out, and lines meet
 at equal entries: that is linear in the crowd and misses no pair.
 
 Only digests are shuffled to find repeats; texts follow for lines that met.
+Tasks know those from a filter of fixed size, which lets few others pass, but
+none of them stay behind.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 from functools import reduce
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +45,8 @@ CHARACTERS = re.compile("[\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\u
 CROWDED = 64
 # Lines whose text a task remembers to have sent already.
 REMEMBERED = 200_000
+# Size of the filter of lines that met: 2**24 bits are 2 MB.
+FILTER_BITS = 24
 BLANK = "\0"
 # Rounds that keep the first line of the corpus among near ones; later rounds go by a hash, which ends long chains soon.
 ORDERED_ROUNDS = 4
@@ -161,9 +166,31 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(rows, {"key": pa.int64(), "own": pa.bool_(), "line": pa.binary()})
 
 
-def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lines in _distinct_lines(batches):
-        yield _batch(lines, {"line": pa.binary(), "text": pa.string()})
+def filter_of(lines: DataFrame) -> bytes:
+    """A bit for the first ``FILTER_BITS`` bits of each digest in ``lines``; only whole 64-bit words reach the driver."""
+    place = F.conv(F.hex(F.substring("line", 1, 4)), 16, 10).cast("long")
+    place = F.shiftright(place, 32 - FILTER_BITS)
+    bit = F.expr("shiftleft(1L, CAST(place % 64 AS INT))")
+    words = lines.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.astype("<i8").tobytes()
+
+
+def line_texts(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """``line, text`` of the distinct lines whose digest is in ``needed``."""
+    bits = filter_of(needed)
+
+    def wanted(line: bytes) -> int:
+        place = int.from_bytes(line[:4], "big") >> (32 - FILTER_BITS)
+        return bits[place >> 3] >> (place & 7) & 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in _distinct_lines(batches):
+            yield _batch([x for x in lines if wanted(x[0])], {"line": pa.binary(), "text": pa.string()})
+
+    found = texts.mapInArrow(run, "line binary, text string")
+    return found.join(needed, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +236,7 @@ def near_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     crowd = keyed.where(F.col("n") > CROWDED).select("line").distinct()
 
     needed = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).union(crowd).distinct()
-    known = texts.mapInArrow(_text_batches, "line binary, text string").join(needed, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
-    known = checkpointed(known)
+    known = checkpointed(line_texts(texts, checkpointed(needed)))
     other = known.select(F.col("line").alias("b"), F.col("text").alias("other"))
     near = pairs.join(known.withColumnRenamed("line", "a"), "a").join(other, "b").select("a", "b", "text", "other")
     near = near.mapInArrow(_verified, "a binary, b binary").withColumn("clique", F.lit(None).cast("binary"))

@@ -24,6 +24,8 @@ UNIT = 1 << 24
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
+# Parts of each size class that are summed on their own. It belongs to the result, so no setting of the session may change it.
+PARTS = 256
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -68,10 +70,9 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(UNIT))
     targets = checkpointed(source_targets(sizes).withColumn("step", F.round(rate * UNIT).cast("long")).withColumn("offset", offset))
 
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     chunk = F.struct(
         F.floor(F.log2(F.col("size") + 1) * 8).alias("size_class"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(PARTS)).alias("bucket"),
     )
     chunked = rows.withColumn("chunk", chunk)
     before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

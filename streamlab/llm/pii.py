@@ -20,7 +20,7 @@ KINDS = ("email", "phone", "card", "address", "date")
 ROUNDS = 8
 DEFAULT_KEY = "streamlab"
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # International numbers: country code, area, three and four digits; then by the fixed length of some countries; then any.
 GAP = r"[ ./()-]{0,3}"
 FIXED = ((10, "1|7|20|30|44|52|63|90|91|92"), (9, "27|31|33|34|40|41|48|61|351|380|420|421"), (8, "45|47|65|852"))
