@@ -1,11 +1,9 @@
-"""Per-partition transforms that need a resource, with a count of processed rows.
+"""Per-partition transforms that need a resource, with an exact count of processed rows.
 
 Most transforms are column expressions.  When a step needs something opened
-once per task (a model, a connection, a dictionary file), ``counted_map``
+once per task (a model, a connection, a dictionary file), :func:`counted_map`
 runs it with ``mapInPandas``: ``setup`` is called once per partition,
-``transform`` on every Arrow batch, ``teardown`` in a ``finally`` block, and
-the number of rows seen is added to a Spark accumulator that the driver reads
-after the job has run.
+``transform`` on every Arrow batch, and ``teardown`` in a ``finally`` block.
 """
 
 from __future__ import annotations
@@ -13,35 +11,32 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
+from streamlab.sinks.counted import read_counted, write_counted
+
 
 def counted_map(
     df: DataFrame,
     transform: Callable[[pd.DataFrame, object], pd.DataFrame],
     schema: str,
+    path: str,
     setup: Callable[[], object] | None = None,
     teardown: Callable[[object], None] | None = None,
-) -> tuple[DataFrame, Accumulator]:
-    """Apply ``transform(batch, resource)`` to every batch; returns the result and a row counter.
+) -> tuple[DataFrame, int]:
+    """Write ``transform(batch, resource)`` of every batch to the new table ``path``; that table and its number of rows.
 
-    The counter holds the number of input rows once an action on the result
-    has completed (retried tasks may add their rows again, as with any
-    accumulator updated inside a transformation).
+    ``transform`` returns a row for each one it gets, so this is also the number
+    of rows processed.  Repeated tasks count once.
     """
-    counter = df.sparkSession.sparkContext.accumulator(0)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resource = setup() if setup else None
-        seen = 0
         try:
             for batch in batches:
-                seen += len(batch)
                 yield transform(batch, resource)
         finally:
-            counter.add(seen)
             if teardown:
                 teardown(resource)
 
-    return df.mapInPandas(run, schema), counter
+    rows = write_counted(df.mapInPandas(run, schema), path)
+    return read_counted(df.sparkSession, path), rows

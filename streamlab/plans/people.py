@@ -2,8 +2,8 @@
 
 * :func:`person_line_parse` types the lines (fields trimmed of control
   characters) and quarantines bad ones.
-* :func:`names_with_count` extracts the name of every line;
-  :func:`write_names_with_count` also reports how many lines it processed.
+* :func:`names_with_count` extracts the name of every line and reports how many
+  lines it processed.
 * :func:`person_sql_upsert` and :func:`person_hash_upsert` stream the lines into
   the ``person_message`` table and return it: one entry per name from its
   last-arrived valid line.  :func:`stream_person_upserts` feeds any store.
@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,13 @@ from streamlab.operators import records
 from streamlab.operators.scans import CHUNK, with_chunks
 from streamlab.plans.formats import PERSON
 from streamlab.session import new_run_dir
+from streamlab.sinks.counted import read_counted, write_counted
 from streamlab.sinks.keyed_table import KeyedTable
 from streamlab.sinks.upsert import hash_entries, latest_per_key, stream_upserts
 from streamlab.sources.tables import read_table, stream_table
 
+logger = logging.getLogger(__name__)
+
 PERSON_VALUES = ["age", "gender", "height"]
 PERSON_MESSAGE = "person_message"
 
@@ -43,19 +48,11 @@ def extract_names(lines: DataFrame) -> DataFrame:
 
 
 def names_with_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names of all profile lines, one row per line."""
-    return extract_names(read_table(spark, data_dir, "person_lines"))
-
-
-def write_names_with_count(lines: DataFrame, path: str) -> int:
-    """Write the names to ``path`` and report how many rows were processed.
-
-    The count is read back from the Parquet footers of the written files, so
-    it is exactly the number of rows the job wrote and costs no second pass
-    over the input.
-    """
-    extract_names(lines).write.mode("errorifexists").parquet(path)
-    return lines.sparkSession.read.parquet(path).count()
+    """Names of all profile lines, one row per line, written to a table; the log reports how many lines were processed."""
+    path = f"{new_run_dir(spark, 'names')}/table"
+    rows = write_counted(extract_names(read_table(spark, data_dir, "person_lines")), path)
+    logger.info("%d profile lines processed", rows)
+    return read_counted(spark, path)
 
 
 def person_table(lines: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ _DIGITS = re.compile(r"(\d+)")
 _BLOCK = 1 << 16
 
 
-def _filesystem(path: str):
+def filesystem_of(path: str):
     """The Arrow file system for ``path`` (a local path or a URI such as ``s3://`` or ``hdfs://``)."""
     from pyarrow import fs
 
@@ -80,7 +80,7 @@ class TailStreamReader(DataSourceStreamReader):
     def _files(self):
         from pyarrow import fs
 
-        filesystem, base = _filesystem(self.directory)
+        filesystem, base = filesystem_of(self.directory)
         infos = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
         found = [i for i in infos if i.type == fs.FileType.File and not i.base_name.startswith((".", "_"))]
         return filesystem, sorted(found, key=lambda i: i.path)
@@ -113,7 +113,7 @@ class TailStreamReader(DataSourceStreamReader):
 
     def read(self, partition: ByteRange):
         """Lines that start in ``[start, end)``; the last one may run on up to ``limit``."""
-        filesystem, _ = _filesystem(partition.uri)
+        filesystem, _ = filesystem_of(partition.uri)
         index = file_index_of(partition.path)
         with filesystem.open_input_file(partition.path) as handle:
             pos = partition.start

@@ -26,10 +26,11 @@ def test_hash_values_use_shortest_float_text(spark):
     assert got == {"Ines": "43:woman:166.0", "周舟": "33:man:171.0"}
 
 
-def test_names_report_rows_processed(spark, sf0001, tmp_path):
-    lines = read_table(spark, sf0001, "person_lines")
-    n = people.write_names_with_count(lines, str(tmp_path / "names"))
-    assert n == lines.count()
+def test_names_report_rows_processed(spark, sf0001, caplog):
+    with caplog.at_level("INFO", logger=people.__name__):
+        names = people.names_with_count(spark, sf0001)
+    lines = read_table(spark, sf0001, "person_lines").count()
+    assert names.count() == lines and f"{lines} profile lines processed" in caplog.text
 
 
 def test_sentence_tokens_match_sql(spark, sf001):
