@@ -26,6 +26,8 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Distinct chunks a task remembers before it starts its table anew.
 TABLE_SIZE = 300_000
+# Texts whose ids and decoded text a task holds at once.
+PART_ROWS = 500
 ENCODED = "id long, ids array<int>, decoded string"
 
 
@@ -88,7 +90,8 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
             return np.array(ids, np.int32).tobytes(), processor.decode(ids)
 
         encode = table.encode if splits_at_markers(processor) else whole
-        for batch in batches:
+        parts = (batch.slice(at, PART_ROWS) for batch in batches for at in range(0, batch.num_rows, PART_ROWS))
+        for batch in parts:
             found = [encode(t) for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(ids) // 4 for ids, _ in found)], dtype=np.int32)
             flat = pa.array(np.frombuffer(b"".join(ids for ids, _ in found), np.int32))

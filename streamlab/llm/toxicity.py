@@ -30,6 +30,8 @@ SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 20_000
 STEPS, BATCH, RATE = 450, 128, 0.01
 # Steps between choosing each text's highest window anew.
 ROUND = 90
+# Texts whose five-grams are counted at once.
+TEXTS_AT_ONCE = 200
 # Words a task scores at once.
 SLICE_WORDS = 150_000
 PAD = -1
@@ -74,13 +76,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def association(pairs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def association(parts: Iterable[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How much more often a word bucket occurs in toxic texts than chance has it, in standard errors (scaled).
 
-    ``pairs`` are distinct ``text * BUCKETS + bucket``.  Rare words stay near 0.
+    ``parts`` hold distinct ``text * BUCKETS + bucket``, each for some of the texts.  Rare words stay near 0.
     """
-    toxic = np.bincount(pairs % BUCKETS, labels[pairs // BUCKETS], BUCKETS)
-    seen, share = np.bincount(pairs % BUCKETS, minlength=BUCKETS), labels.mean()
+    toxic, seen, share = np.zeros(BUCKETS), np.zeros(BUCKETS), labels.mean()
+    for pairs in parts:
+        toxic += np.bincount(pairs % BUCKETS, labels[pairs // BUCKETS], BUCKETS)
+        seen += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
     return np.clip((toxic - share * seen) / np.sqrt(seen * share * (1 - share) + 1) / 4, -0.5, 2)
 
 
@@ -186,18 +190,25 @@ class ToxicityNetwork:
             self.w["out"][:], self.w["out_bias"][:] = 0, -10
             return self
         rng, target = np.random.default_rng(seed), np.array(labels, np.float32)
-        split = [words_of(t) for t in texts]
-        distinct = {w: i for i, w in enumerate(dict.fromkeys(w for ws in split for w in ws))}
-        index = np.array([distinct[w] for ws in split for w in ws], np.int64)
+        # Texts become numbers one by one, so only distinct words are held as strings.
+        distinct: dict[str, int] = {}
+        numbered = [np.array([distinct.setdefault(w, len(distinct)) for w in words_of(t)], np.int64) for t in texts]
+        sizes, index = [len(ws) for ws in numbered], np.concatenate(numbered)
         whole, grams, starts = hashed_inputs(list(distinct))
         counts = np.diff(np.r_[starts, len(grams)])
-        text_of = np.repeat(np.arange(len(texts)), [len(ws) for ws in split])
+        text_of = np.repeat(np.arange(len(texts)), sizes)
         seen_in = np.unique(text_of * len(distinct) + index)
         text_of, word = seen_in // len(distinct), seen_in % len(distinct)
-        self.w["words"][:, 0] = association(np.unique(text_of * BUCKETS + whole[word]), target)
-        own, spans = spread_out(starts[word], counts[word])
-        self.w["grams"][:, 0] = association(np.unique(np.repeat(text_of, spans) * BUCKETS + grams[own]), target)
-        at, owner = windows_of(map(len, split))
+
+        def gram_pairs() -> Iterator[np.ndarray]:
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                some = slice(*np.searchsorted(text_of, [first, first + TEXTS_AT_ONCE]))
+                own, spans = spread_out(starts[word[some]], counts[word[some]])
+                yield np.unique(np.repeat(text_of[some], spans) * BUCKETS + grams[own])
+
+        self.w["words"][:, 0] = association([np.unique(text_of * BUCKETS + whole[word])], target)
+        self.w["grams"][:, 0] = association(gram_pairs(), target)
+        at, owner = windows_of(sizes)
         at = np.where(at == PAD, PAD, index[at])
         first = np.searchsorted(owner, np.arange(len(texts)))
         spans = np.diff(np.r_[first, len(owner)])
