@@ -35,5 +35,5 @@ def utc_day(ms: Column | str) -> Column:
 
 
 def behind(ms: Column | str, delay_ms: int) -> Column:
-    """``delay_ms`` before ``ms``; the smallest 64-bit number where there is nothing so early."""
-    return F.greatest(_col(ms), F.lit(LEAST_MS + delay_ms)) - F.lit(delay_ms)
+    """``delay_ms`` before ``ms`` (null stays null); the smallest 64-bit number where there is nothing so early."""
+    return F.when(_col(ms) < F.lit(LEAST_MS + delay_ms), F.lit(LEAST_MS)).otherwise(_col(ms) - F.lit(delay_ms))
