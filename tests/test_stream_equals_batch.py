@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 
-from pyspark.sql import functions as F
-
 from conftest import assert_same_rows
 from streamlab.plans import keyed, pairs, requests, spend, tracking, words
 from streamlab.plans.formats import KEYED
