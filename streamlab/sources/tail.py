@@ -116,31 +116,37 @@ class TailStreamReader(DataSourceStreamReader):
         filesystem, _ = filesystem_of(partition.uri)
         index = file_index_of(partition.path)
         with filesystem.open_input_file(partition.path) as handle:
-            pos = partition.start
-            if pos > 0 and handle.read_at(1, pos - 1) != b"\n":
-                # The line running through the range start belongs to the previous range.
-                pos = _next_line_start(handle, pos, partition.limit)
-            buffer, buffer_at = b"", pos
-            while pos < partition.end:
-                nl = buffer.find(b"\n", pos - buffer_at)
-                if nl < 0:
-                    more = handle.read_at(min(_BLOCK * 16, partition.limit - (buffer_at + len(buffer))), buffer_at + len(buffer))
-                    if not more:
-                        break
-                    buffer = buffer[pos - buffer_at:] + more
-                    buffer_at = pos
-                    continue
-                raw = buffer[pos - buffer_at: nl]
-                if raw.endswith(b"\r"):
-                    raw = raw[:-1]
-                yield (index, pos, raw.decode("utf-8"))
-                pos = buffer_at + nl + 1
+            for at, line in lines_between(handle, partition.start, partition.end, partition.limit):
+                yield (index, at, line)
 
     def commit(self, end: dict) -> None:
         # Progress lives in the query checkpoint; the files are left untouched.
         return None
 
 
+def lines_between(handle, start: int, end: int, limit: int):
+    """``position, line`` of the lines that start in ``[start, end)``; the last one may run on up to ``limit``."""
+    pos = start
+    if pos > 0 and handle.read_at(1, pos - 1) != b"\n":
+        # The line running through the range start belongs to the previous range.
+        pos = _next_line_start(handle, pos, limit)
+    buffer, buffer_at = b"", pos
+    while pos < end:
+        nl = buffer.find(b"\n", pos - buffer_at)
+        if nl < 0:
+            more = handle.read_at(min(_BLOCK * 16, limit - (buffer_at + len(buffer))), buffer_at + len(buffer))
+            if not more:
+                break
+            buffer = buffer[pos - buffer_at:] + more
+            buffer_at = pos
+            continue
+        raw = buffer[pos - buffer_at: nl]
+        if raw.endswith(b"\r"):
+            raw = raw[:-1]
+        yield pos, raw.decode("utf-8")
+        pos = buffer_at + nl + 1
+
+
 def _next_line_start(handle, pos: int, limit: int) -> int:
     while pos < limit:
         block = handle.read_at(min(_BLOCK, limit - pos), pos)
