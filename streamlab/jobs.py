@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
         sentences.idf_weights, sentences.tfidf_features, sentences.tfidf_label_classifier, tailing.tail_offsets,
         tailing.lines_from_chunks, sessions.user_spend_sessions, sessions.purchases_once, people.person_history,
         access_log.daily_site_traffic, sentences.sentence_keywords, requests.peak_hour_load, requests.latency_percentiles,
-        access_log.weekly_active_clients, access_log.broken_links, access_log.tracked_vs_served,
+        access_log.weekly_active_clients, access_log.broken_links, access_log.tracked_vs_served, keyed.silent_devices,
+        words.trending_words,
     ]
 }

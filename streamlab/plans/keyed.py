@@ -6,20 +6,23 @@
 * :func:`ascending_sum_3min` sums event times per key and 3-minute window for a
   stream assumed to be in order, dropping rows behind the latest time.
 * :func:`watermark_3s_stamp` stamps each reading with the 3 s watermark it met.
+* :func:`silent_devices` finds devices that sent nothing for more than six hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlab.functions.time import millis_to_ts
+from streamlab.functions.time import behind, millis_to_ts
 from streamlab.operators import records
 from streamlab.operators.scans import order_cuts
 from streamlab.operators.windows import aggregate_windows, is_late, stamp_watermark, window_end_ms, with_window
+from streamlab.operators.aggregates import div_toward_zero
 from streamlab.plans.formats import KEYED
 from streamlab.sources.tables import read_table
 from streamlab.streaming import windows as stream_windows
+from streamlab.streaming.jobs import stream_window_updates
 from streamlab.streaming.ordered import count_rows, stream_ordered_stamps, stream_ordered_windows, sum_of
 from streamlab.streaming.runner import append_parquet, start
 
@@ -81,6 +84,43 @@ def stream_watermark_3s_stamp(lines: DataFrame, out_dir: str, checkpoint: str, t
     return stream_ordered_stamps(rows, out_dir, checkpoint, 3000, _stamp_columns, trigger=trigger)
 
 
+SILENCE_MS = 6 * 3_600_000
+
+
+def activity(rows: DataFrame) -> DataFrame:
+    """First and last time of each key in every span of six hours.
+
+    No two times in a span are more than six hours apart, so these rows tell
+    all silences.  There are at most four per key and day, and a hot key is
+    reduced before the shuffle.
+    """
+    span = div_toward_zero(F.col("time_ms"), F.lit(SILENCE_MS)) - F.when(F.col("time_ms") % SILENCE_MS < 0, 1).otherwise(0)
+    return rows.groupBy("key", span.alias("span")).agg(F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("last_ms"))
+
+
+def silences(active: DataFrame) -> DataFrame:
+    """Silences of more than six hours in :func:`activity`; one that lasts to the latest time of all keys has no end."""
+    latest = active.agg(F.max("last_ms")).first()[0]
+    until = F.lead("first_ms").over(Window.partitionBy("key").orderBy("span"))
+    ends = active.select("key", F.col("last_ms").alias("silent_from_ms"), until.alias("silent_until_ms"))
+    now = F.coalesce("silent_until_ms", F.lit(latest).cast("long"))
+    return ends.where(behind(now, SILENCE_MS) > F.col("silent_from_ms"))
+
+
+def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that sent no reading for more than six hours, with the silence's begin and end."""
+    return silences(activity(keyed_rows(spark, data_dir)))
+
+
+def stream_activity(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Keep :func:`activity` current in a change table, from which silences can be told while they last.
+
+    A reading may come late by any time and end a silence afterwards, so no
+    span is ever closed.
+    """
+    return stream_window_updates(activity(records.valid_records(lines, KEYED)), out_dir, checkpoint, trigger)
+
+
 KEYED_ROWS_SQL = r"""
 WITH parts AS (
   SELECT seq, string_split(line, ',') AS f FROM keyed_lines
@@ -129,6 +169,14 @@ SELECT seq, key, make_timestamp(time_ms * 1000) AS event_ts, max_before - 3000 A
 FROM valid
 """
 
+SILENT_DEVICES_SQL = KEYED_ROWS_SQL + """,
+following AS (
+  SELECT key, time_ms, lead(time_ms) OVER (PARTITION BY key ORDER BY time_ms) AS next_ms, max(time_ms) OVER () AS latest FROM valid
+)
+SELECT key, time_ms AS silent_from_ms, next_ms AS silent_until_ms
+FROM following WHERE coalesce(next_ms, latest)::HUGEINT - time_ms::HUGEINT > 21600000
+"""
+
 
 def stream_keyed_count_60s(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form: readings per key and 60 s window on Spark's 2 s watermark, appended once closed."""

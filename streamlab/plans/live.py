@@ -20,6 +20,7 @@ from streamlab.session import new_run_dir
 from streamlab.sources.tables import stream_table
 from streamlab.streaming.jobs import current_windows, stream_parsed
 from streamlab.streaming.ordered import windows_so_far
+from streamlab.streaming.partitioned import counts_so_far
 from streamlab.streaming.running import running_rows
 
 
@@ -66,6 +67,12 @@ def watermark_3s_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_written(spark, data_dir, 'keyed_lines', keyed.stream_watermark_3s_stamp)}/rows").drop("batch_id")
 
 
+def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of devices, also those that still last."""
+    changes = spark.read.parquet(_written(spark, data_dir, "keyed_lines", keyed.stream_activity))
+    return keyed.silences(current_windows(changes, ["key", "span"]))
+
+
 def sliding_int_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer means per key and sliding 100 ms window."""
     changes = spark.read.parquet(_written(spark, data_dir, "pair_lines", pairs.stream_sliding_int_mean))
@@ -96,6 +103,13 @@ def hot_words_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("word", "window_start", "window_end", "count")
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each hour's rising words, made from the hourly counts that the stream keeps."""
+    out = _written(spark, data_dir, "word_msgs", words.stream_hourly_words)
+    words.risen(counts_so_far(spark, out)).write.parquet(f"{out}/rising")
+    return spark.read.parquet(f"{out}/rising")
+
+
 def _parsed(spark: SparkSession, data_dir: str, table: str, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """The typed table and the quarantine that a stream of lines was split into, with the reason of each reject."""
     fmt = TABLE_FORMATS[table]

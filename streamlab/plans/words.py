@@ -9,6 +9,7 @@ punctuation stay inside words).  Messages with a null value have no words.
   message order.
 * :func:`hot_words_5s` finds words seen more than 5 times in a 5 s window of
   broker time.
+* :func:`trending_words` ranks the words of each hour by how much their use rose.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlab.functions.tokens import lower_words, nonempty
-from streamlab.operators.aggregates import having, top_k
+from streamlab.operators.aggregates import having, top_k, top_k_per_group
 from streamlab.operators.heavy_hitters import approx_top_items
 from streamlab.operators.scans import order_cuts, running_total, with_chunks
 from streamlab.operators.windows import aggregate_windows, with_window
 from streamlab.sources.tables import read_table
 from streamlab.streaming import windows as stream_windows
 from streamlab.streaming.jobs import stream_window_updates
+from streamlab.streaming.partitioned import stream_partitioned_counts
 from streamlab.streaming.running import running_rows, stream_running_totals
 
 # Order of messages: broker time, then partition and offset.
@@ -94,6 +96,33 @@ def hot_words_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     return having(counted, "count", 5)
 
 
+def risen(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words of each hour whose count rose most against the hour before.
+
+    ``counts`` has one row per ``word, window_start``.  Each count also serves
+    as the previous count of the next hour, so no table is joined with itself.
+    """
+    own = F.struct(F.col("window_start").alias("hour_start"), F.col("count"), F.lit(0).cast("long").alias("previous_count"))
+    later = F.struct(
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), F.lit(0).cast("long").alias("count"), F.col("count").alias("previous_count")
+    )
+    both = counts.select("word", F.inline(F.array(own, later))).groupBy("hour_start", "word")
+    compared = both.agg(F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count"))
+    rising = compared.where(F.col("count") > F.col("previous_count"))
+    ranked = top_k_per_group(rising, ["hour_start"], [F.desc(F.col("count") - F.col("previous_count")), F.asc("word")], k)
+    return ranked.select("hour_start", F.col("rank").cast("int").alias("rank"), "word", "count", "previous_count")
+
+
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words of each hour of broker time whose use rose most against the hour before."""
+    toks = _timed_words(messages(spark, data_dir))
+    return risen(stream_windows.windowed(toks, ["word"], "broker_ts", "1 hour", [F.count(F.lit(1)).alias("count")]))
+
+
+def _timed_words(msgs: DataFrame) -> DataFrame:
+    return tokens_of(msgs.select("broker_ts", "value"), keep_empty=False).withColumnRenamed("token", "word")
+
+
 # Lower-casing differs between engines for a few letters; these statements
 # hold for the text the tables contain.
 _TOKENS_SQL = r"""
@@ -135,6 +164,24 @@ GROUP BY token, start_us
 HAVING count(*) > 5
 """
 
+TRENDING_WORDS_SQL = _TOKENS_SQL + """,
+hours AS (
+  SELECT token AS word, epoch_us(broker_ts) // 3600000000 AS h, count(*) AS count FROM tokens WHERE token <> '' GROUP BY ALL
+),
+compared AS (
+  SELECT a.h, a.word, a.count, coalesce(b.count, 0) AS previous_count FROM hours a LEFT JOIN hours b ON b.word = a.word AND b.h = a.h - 1
+)
+SELECT make_timestamp(h * 3600000000) AS hour_start,
+       CAST(row_number() OVER (PARTITION BY h ORDER BY count - previous_count DESC, word) AS INTEGER) AS rank,
+       word, count, previous_count
+FROM compared WHERE count > previous_count QUALIFY rank <= 5
+"""
+
+
+def stream_hourly_words(msgs: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Words per hour of broker time; an hour is written once every partition of the topic has passed it."""
+    return stream_partitioned_counts(msgs, out_dir, checkpoint, _timed_words, ["word"], "1 hour", trigger=trigger)
+
 
 def stream_hot_words_5s(msgs: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
     """Live form: word counts per 5 s of broker time kept current in a change table (checkpoint every 5 s).

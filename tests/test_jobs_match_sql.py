@@ -33,6 +33,8 @@ CASES = [
     (access_log, "broken_links", ["access_log"], ["url"]),
     (access_log, "tracked_vs_served", ["access_log", "track_lines"], ["day", "url"]),
     (requests, "peak_hour_load", ["request_lines"], ["interface_id"]),
+    (keyed, "silent_devices", ["keyed_lines"], ["key", "silent_from_ms"]),
+    (words, "trending_words", ["word_msgs"], ["hour_start", "rank"]),
     (people, "person_history", ["person_lines"], ["name", "version"]),
     (sentences, "sentence_keywords", ["sentences"], ["doc_id", "rank"]),
     (sessions, "user_spend_sessions", ["spend_lines"], ["user_id", "first_time_ms"]),
