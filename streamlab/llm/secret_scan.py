@@ -10,7 +10,9 @@ Random tokens have evenly spread p-values; those of ordinary tokens crowd
 near 0, less so the shorter they are.  For each encoding and length class, the
 p-values of all tokens of the corpus therefore set the smallest threshold that
 keeps the estimated share of ordinary tokens among those found below
-``FALSE_SHARE``.
+``FALSE_SHARE``.  Every class starts from what is known of such tokens in
+general, so a secret that is alone in its class is found like one of many; what
+the corpus itself shows soon outweighs that.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ ENCODINGS = (
     ("base64", "", UPPER + UPPER.lower() + DIGITS + "+/"),
 )
 FALSE_SHARE, BINS = 0.05, 100
+# Each class begins with this many random tokens, and with half as many ordinary ones.
+PRIOR_RANDOM = 20
+# Ordinary tokens of 20 to 22 characters can look random: of ten file names with digits, so many had a p-value from each bin on.
+SHORT_CLASS, SHORT_ORDINARY = 8, {1: 2.1, 5: 0.7, 10: 0.6, 20: 0.3, 30: 0.5}
 KINDS = ("assign", "access", "hex", "random")
 FOUND = "array<struct<start:int,rank:int,end:int>>"
 
@@ -107,8 +113,11 @@ def thresholds(counts: Iterable[tuple[int, int, int, int]], false_share: float =
     Twice the tokens with a p-value above one half estimate the random ones.
     A class where no threshold up to 0.3 is clean enough yields none.
     """
-    bins: dict[tuple[int, int], list[int]] = defaultdict(lambda: [0] * BINS)
+    bins: dict[tuple[int, int], list[float]] = defaultdict(lambda: [PRIOR_RANDOM / BINS] * BINS)
     for encoding, size_class, at, n in counts:
+        if size_class <= SHORT_CLASS and (encoding, size_class) not in bins:
+            for ordinary, expected in SHORT_ORDINARY.items():
+                bins[encoding, size_class][ordinary] += expected
         bins[encoding, size_class][at] += n
     found = {}
     for group, n in bins.items():
