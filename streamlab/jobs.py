@@ -31,6 +31,6 @@ JOBS: dict[str, Job] = {
         tailing.lines_from_chunks, sessions.user_spend_sessions, sessions.purchases_once, people.person_history,
         access_log.daily_site_traffic, sentences.sentence_keywords, requests.peak_hour_load, requests.latency_percentiles,
         access_log.weekly_active_clients, access_log.broken_links, access_log.tracked_vs_served, keyed.silent_devices,
-        words.trending_words,
+        words.trending_words, sentences.sentence_topics,
     ]
 }

@@ -10,13 +10,16 @@
 * :func:`tfidf_label_classifier` learns the label from the weights with a
   logistic regression and predicts a label for every sentence; with a model
   path it saves the model, which :func:`score_sentences` applies to new ones.
+* :func:`sentence_topics` sorts sentences into two topics by their words
+  alone; :func:`sort_sentences` sorts new ones by the saved topics.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, IDFModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, PCA, CountVectorizer, IDFModel, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from streamlab.functions.tokens import nonempty
 from streamlab.operators import text
 from streamlab.operators.aggregates import top_k_per_group
+from streamlab.session import new_run_dir
 from streamlab.sources.tables import read_table
 
 
@@ -139,6 +143,49 @@ def score_sentences(docs: DataFrame, model_path: str, id_col: str = "doc_id", te
     )
 
 
+TOPIC_TERMS = 1000
+
+
+def topic_pipeline(terms: int = TOPIC_TERMS) -> Pipeline:
+    """Two topics along the direction in which the use of the most frequent terms differs most.
+
+    Clusters of the weights themselves often set a few odd sentences apart
+    from all others, depending on where they start; along one direction they
+    do not.  The fit keeps a square matrix of ``terms``, whatever the number of
+    sentences.
+    """
+    return Pipeline(
+        stages=[
+            CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=terms, binary=True),
+            IDF(inputCol="tf", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="normal"),
+            PCA(k=1, inputCol="normal", outputCol="direction"),
+            KMeans(k=2, seed=1, featuresCol="direction", predictionCol="topic"),
+        ]
+    )
+
+
+def _with_terms(docs: DataFrame, text_col: str = "sentence") -> DataFrame:
+    return text.tokenize(docs, text_col).withColumn("terms", nonempty("tokens"))
+
+
+def sentence_topics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """``doc_id, topic`` (0 or 1) for every sentence with a text, learned from the terms of all of them, not from labels.
+
+    The topics are saved in ``model_path``, by default a new folder for this
+    run.  Sentences without a term all get the same topic.
+    """
+    path = model_path or f"{new_run_dir(spark, 'topics')}/model"
+    docs = read_table(spark, data_dir, "sentences")
+    topic_pipeline().fit(_with_terms(docs).select("terms").where(F.size("terms") > 0)).write().save(path)
+    return sort_sentences(docs, path)
+
+
+def sort_sentences(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "sentence") -> DataFrame:
+    """``id, topic`` of new sentences by topics saved before."""
+    return PipelineModel.load(model_path).transform(_with_terms(docs, text_col).select(id_col, "terms")).select(id_col, "topic")
+
+
 _TOKENS_SQL = r"""
 WITH docs AS (
   SELECT doc_id, label, lower(sentence) AS s FROM sentences WHERE sentence IS NOT NULL
