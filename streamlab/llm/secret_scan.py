@@ -44,8 +44,8 @@ ENCODINGS = (
     ("base64", "", UPPER + UPPER.lower() + DIGITS + "+/"),
 )
 FALSE_SHARE, BINS = 0.05, 100
-# Each class begins with this many random tokens, and with half as many ordinary ones.
-PRIOR_RANDOM = 20
+# Each class begins with this many random tokens, and with a quarter as many ordinary ones.
+PRIOR_RANDOM = 40
 # Ordinary tokens of 20 to 22 characters can look random: of ten file names with digits, so many had a p-value from each bin on.
 SHORT_CLASS, SHORT_ORDINARY = 8, {1: 2.1, 5: 0.7, 10: 0.6, 20: 0.3, 30: 0.5}
 KINDS = ("assign", "access", "hex", "random")
