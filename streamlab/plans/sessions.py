user_spend_sessions: move purchases once to find shopping sessions

Symptom: the job shuffled five times its input (290 MB for 54 MB) and parsed every line four times.
Evidence: purchases were first grouped by moment, then moved again for the ends of each time range, for the starts and for the final sums, and each side table parsed the lines anew.
Fix: sessions are found inside each user and time range after one shuffle; only a user's first and last session of a range are then joined with those of other ranges. A moment with very many purchases is divided over ranges too.
Effect: at 1 GB of input CPU 1123 -> 431 s, shuffle 3.87 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.88 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 4952 -> 1905 s, shuffle 23.63 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 5.29 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1141 -> 973 MB; with hot keys, at 1 GB of input CPU 1115 -> 497 s, shuffle 3.87 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.88 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -1,15 +1,16 @@
 """Purchases put in order over all of time: shopping sessions and a stream without re-sent lines.
 
 A few users make a large part of all purchases.  Their sessions are found in
-ranges of event time on many tasks; each range learns from one row per user
-and earlier range where the session before it ended.
+ranges of event time on many tasks; those at the ends of a range are then
+joined with their neighbours in other ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from streamlab.functions.time import behind
 from streamlab.operators import records
 from streamlab.operators.scans import CHUNK, with_chunks
 from streamlab.plans.formats import SPEND
@@ -22,26 +23,36 @@ GAP_MS = 10_000
 
 
 def sessions(rows: DataFrame, key: str, gap_ms: int = GAP_MS) -> DataFrame:
-    """``key, first_time_ms, last_time_ms, purchases, spend``: rows of a key at most ``gap_ms`` apart belong together."""
-    moments = rows.groupBy(key, "time_ms").agg(F.count(F.lit(1)).alias("n"), F.sum("spend").alias("spend"))
-    moments = with_chunks(moments, "time_ms")
-    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    """``key, first_time_ms, last_time_ms, purchases, spend``: rows of a key at most ``gap_ms`` apart belong together.
+
+    Rows move once, to find the sessions inside each range of time.  Only a
+    key's first and last session of a range can go on in another range; these
+    few meet per key, while the others stay spread over the ranges.
+    """
+    # The part below one millisecond lets ranges also divide a moment that has very many rows.
+    place = F.col("time_ms").cast("double") + F.pmod(F.xxhash64("seq"), F.lit(1024)) / 1024
+    ranged = with_chunks(rows.withColumn("place", place), "place").select(key, CHUNK, "time_ms", "spend")
+
     inside = Window.partitionBy(key, CHUNK).orderBy("time_ms")
+    before, after = F.lag("time_ms").over(inside), F.lead("time_ms").over(inside)
+    near = ranged.withColumns({"before": before, "outer": before.isNull() | after.isNull()})
+    parts = near.withColumn("first_time_ms", _session_start("time_ms", inside, gap_ms)).groupBy(key, CHUNK, "first_time_ms").agg(
+        F.max("time_ms").alias("last_time_ms"), F.count(F.lit(1)).alias("purchases"), F.sum("spend").alias("spend"), F.bool_or("outer").alias("outer")
+    )
 
-    ends = moments.groupBy(key, CHUNK).agg(F.max("time_ms").alias("last"))
-    ends = ends.select(key, CHUNK, F.max("last").over(earlier).alias("carried"))
-    before = F.coalesce(F.lag("time_ms").over(inside), F.col("carried"))
-    apart = F.col("time_ms").cast("decimal(20,0)") - F.col("before") > gap_ms
-    begun = moments.join(ends, [key, CHUNK]).withColumn("before", before)
-    begun = begun.withColumn("begins", F.when(F.col("before").isNull() | apart, F.col("time_ms")))
-
-    starts = begun.groupBy(key, CHUNK).agg(F.max("begins").alias("last_start"))
-    starts = starts.select(key, CHUNK, F.max("last_start").over(earlier).alias("open_start"))
-    own = F.max("begins").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = begun.withColumn("own", own).join(starts, [key, CHUNK]).withColumn("first_time_ms", F.coalesce("own", "open_start"))
-    return placed.groupBy(key, "first_time_ms").agg(
-        F.max("time_ms").alias("last_time_ms"), F.sum("n").alias("purchases"), F.sum("spend").alias("spend")
+    parts = parts.select(key, F.when(~F.col("outer"), F.col(CHUNK)).alias("within"), "first_time_ms", "last_time_ms", "purchases", "spend")
+    across = Window.partitionBy(key, "within").orderBy("first_time_ms")
+    near = parts.withColumn("before", F.max("last_time_ms").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = near.withColumn("first_time_ms", _session_start("first_time_ms", across, gap_ms)).groupBy(key, "within", "first_time_ms").agg(
+        F.max("last_time_ms").alias("last_time_ms"), F.sum("purchases").alias("purchases"), F.sum("spend").alias("spend")
     )
+    return joined.drop("within")
+
+
+def _session_start(time_col: str, order: WindowSpec, gap_ms: int) -> Column:
+    """Where the session of a row began, given the latest time ``before`` it."""
+    begins = F.col("before").isNull() | (F.col("before") < behind(time_col, gap_ms))
+    return F.max(F.when(begins, F.col(time_col))).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def user_spend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
