@@ -31,6 +31,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +126,8 @@ def stream_ordered_windows(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         carried = _clock_before(batch.sparkSession, clock_dir, batch_id)
+        # Several steps go over the rows; kept on disk meanwhile, they are read and parsed once.
+        batch = batch.persist(StorageLevel.DISK_ONLY)
         stamped = with_window(_stamped(batch, time_col, delay_ms, order_col, carried), millis_to_ts(F.col(time_col)), window)
         over = F.unix_millis("window.end") - early_ms
         flagged = stamped.withColumn("late", F.coalesce(over <= F.col("watermark_ms"), F.lit(False))).persist()
@@ -146,6 +149,7 @@ def stream_ordered_windows(
         finally:
             current.unpersist()
             flagged.unpersist()
+            batch.unpersist()
         # A replay of this batch needs the snapshot before it; older ones are done with.
         while len(snapshots) > 2:
             remove_folder(batch.sparkSession, _part(open_dir, snapshots.pop(0)))

@@ -103,3 +103,10 @@ def test_smallest_and_largest_times(spark, tmp_path):
     batch = spend.user_spend_10s(spark, str(tmp_path / "t"))
     assert [r.spend for r in batch.collect()] == [3.0]
     assert_same_rows(windows_so_far(spark, str(tmp_path / "out")).toPandas(), batch.toPandas())
+
+
+def test_each_line_is_read_once(spark, tmp_path):
+    groups = [[(u, 1, 1_000 * u) for u in range(50)], [(u, 1, 40_000 + u) for u in range(30)]]
+    query = spend.stream_user_spend_10s_exact(_batches(spark, tmp_path, groups), str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 80
