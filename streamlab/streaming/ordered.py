@@ -126,11 +126,17 @@ def stream_ordered_windows(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         carried = _clock_before(batch.sparkSession, clock_dir, batch_id)
-        # Several steps go over the rows; kept on disk meanwhile, they are read and parsed once.
+        # Stamping goes over the rows several times; kept on disk meanwhile, they are read and parsed once.
         batch = batch.persist(StorageLevel.DISK_ONLY)
-        stamped = with_window(_stamped(batch, time_col, delay_ms, order_col, carried), millis_to_ts(F.col(time_col)), window)
+        try:
+            stamped = _stamped(batch, time_col, delay_ms, order_col, carried).persist()
+            # Rows without a window count too.  This fills the cache, so the parsed rows can go.
+            latest = _latest(stamped, time_col, carried)
+        finally:
+            batch.unpersist()
         over = F.unix_millis("window.end") - early_ms
-        flagged = stamped.withColumn("late", F.coalesce(over <= F.col("watermark_ms"), F.lit(False))).persist()
+        windowed = with_window(stamped, millis_to_ts(F.col(time_col)), window)
+        flagged = windowed.withColumn("late", F.coalesce(over <= F.col("watermark_ms"), F.lit(False)))
         named = flagged.where(~F.col("late")).withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         current = named.groupBy(*group).agg(*[c for a in aggregates for c in a.partial()])
         if batch_id:
@@ -140,7 +146,6 @@ def stream_ordered_windows(
         try:
             if late_cols:
                 write_batch(flagged.where("late").select(*late_cols, "watermark_ms"), late_dir, batch_id)
-            latest = _latest(batch, time_col, carried)
             is_over = F.lit(False) if latest is None else F.unix_millis("window_end") - early_ms <= behind(F.lit(latest), delay_ms)
             write_batch(current.where(is_over).select(*group, *[a.name for a in aggregates]), closed_dir, batch_id)
             if write_batch(current.where(~is_over), open_dir, batch_id):
@@ -148,8 +153,7 @@ def stream_ordered_windows(
             _store_clock(batch.sparkSession, latest, clock_dir, batch_id)
         finally:
             current.unpersist()
-            flagged.unpersist()
-            batch.unpersist()
+            stamped.unpersist()
         # A replay of this batch needs the snapshot before it; older ones are done with.
         while len(snapshots) > 2:
             remove_folder(batch.sparkSession, _part(open_dir, snapshots.pop(0)))

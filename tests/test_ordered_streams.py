@@ -6,8 +6,10 @@ import os
 import shutil
 
 from conftest import assert_same_rows
+from streamlab.operators.windows import with_window
 from streamlab.plans import keyed, spend
 from streamlab.sources.tables import read_table
+from streamlab.streaming import ordered
 from streamlab.streaming.ordered import emitted_windows, windows_so_far
 
 
@@ -110,3 +112,26 @@ def test_each_line_is_read_once(spark, tmp_path):
     query = spend.stream_user_spend_10s_exact(_batches(spark, tmp_path, groups), str(tmp_path / "out"), str(tmp_path / "ck"))
     query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == 80
+
+
+def test_window_bounds_take_no_room_in_the_cache(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def watched(df, *args):
+        kept.append(df.storageLevel.useMemory)
+        return with_window(df, *args)
+
+    monkeypatch.setattr(ordered, "with_window", watched)
+    stream = _batches(spark, tmp_path, [[(1, 5, 1_000), (1, 1, 30_000), (1, 1, 2_000)]])
+    spend.stream_user_spend_10s_exact(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert kept == [True]
+    assert windows_so_far(spark, str(tmp_path / "out")).count() == 2
+
+
+def test_bad_and_repeated_lines(spark, tmp_path):
+    groups = [[("x", 1, 90_000), (1, "", 1)], [(1, 5, 1_000), (1, 5, 1_000), ("", 1, 2)], [(2, 1, 30_000), (1, 5, 1_000), (1, 5, 1_000)]]
+    out = str(tmp_path / "out")
+    spend.stream_user_spend_10s_exact(_batches(spark, tmp_path, groups), out, str(tmp_path / "ck")).awaitTermination()
+    assert sorted((r.user_id, r.spend, r.last_time_ms) for r in windows_so_far(spark, out).collect()) == [(1, 10.0, 1_000), (2, 1.0, 30_000)]
+    late = spend.late_spend_rows_so_far(spark, out).select("seq", "watermark_ms").collect()
+    assert sorted(map(tuple, late)) == [(6, 28_000), (7, 28_000)]
